@@ -18,13 +18,13 @@ def calendar_date(year: Column, month: Column, day: Column) -> Column:
     y, m, d = year.try_cast("int"), month.try_cast("int"), day.try_cast("int")
     text = F.format_string("%04d-%02d-%02d", y, m, d)
     in_range = y.between(1, 9999) & m.between(1, 12) & d.between(1, 31)
-    return F.when(ok & in_range, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok & in_range, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def compact_date(text: Column) -> Column:
     """A real date from ``yyyyMMdd`` text, else null."""
     t = trim_control(text)
-    return F.when(t.rlike("^[0-9]{8}$"), F.try_to_date(t, F.lit("yyyyMMdd")))
+    return F.when(t.rlike("^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
 
 
 def utc_wall_clock(ts: Column) -> Column:
