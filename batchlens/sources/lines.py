@@ -61,3 +61,25 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "table", position: str
     if fmt == "wholetext":
         return explode_lines(scan_whole_files(spark, path))
     raise ValueError(f"unknown input format {fmt!r}")
+
+
+def stream_lines(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming line table over Parquet files arriving under ``path``.
+
+    ``path`` is a directory (or glob) that new files are added to; each file is
+    read once. ``max_files_per_trigger`` bounds the size of a micro-batch.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stored table ``name`` under ``data_dir`` read as a stream.
+
+    The file source watches directories, so the single table file is matched
+    through a one-name glob of its folder.
+    """
+    schema = read_table(spark, data_dir, name).schema
+    return stream_lines(spark, f"{data_dir.rstrip('/')}/{{{name}.parquet}}", schema, max_files_per_trigger)
