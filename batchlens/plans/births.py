@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import UNSIGNED_PATTERN, field, split_on, strip_cr, to_long, trim_control
+from batchlens.operators.compute import with_columns_once
 from batchlens.operators.ordering import dense_rank_within, top_k_per_group
 from batchlens.operators.quarantine import first_failure, write_with_quarantine
 from batchlens.operators.sketches import distinct_estimate_per_group
@@ -106,19 +107,16 @@ def year_of_file(file_col) -> F.Column:
 
 def birth_fields(lines: DataFrame) -> DataFrame:
     """Non-empty lines with their comma fields, year text and region."""
-    text = strip_cr("line")
-    return (
-        lines.select("file", "line_no", text.alias("line"))
-        .where(F.col("line") != "")
-        .select(
-            "file",
-            "line_no",
-            "line",
-            split_on(F.col("line"), ",").alias("fields"),
-            year_of_file(F.col("file")).alias("year_text"),
-            F.regexp_extract(F.col("file"), "(?:^|/)names/([^/]+)", 1).alias("region"),
-        )
+    text = lines.select("file", "line_no", strip_cr("line").alias("line"))
+    parsed = with_columns_once(
+        text,
+        {
+            "fields": split_on(F.col("line"), ","),
+            "year_text": year_of_file(F.col("file")),
+            "region": F.regexp_extract(F.col("file"), "(?:^|/)names/([^/]+)", 1),
+        },
     )
+    return parsed.where(F.col("line") != "")
 
 
 def loose_counts(lines: DataFrame) -> DataFrame:

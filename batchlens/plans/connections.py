@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from batchlens.functions.text import NUMBER_PATTERN, field, split_on, strip_cr
 from batchlens.operators.clustering import DEFAULT_SEED, centres_frame, fit_kmeans, nearest_centre
+from batchlens.operators.compute import with_columns_once
 from batchlens.operators.quarantine import first_failure, write_with_quarantine
 from batchlens.sources.lines import read_table
 
@@ -76,9 +77,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_connections(lines: DataFrame) -> DataFrame:
     """Every line with its fields, a ``reason`` (null when valid) and the features."""
-    text = strip_cr("line")
-    fields = split_on(text, ",")
-    base = lines.select("file", "line_no", text.alias("line"), fields.alias("fields"))
+    text = lines.select("file", "line_no", strip_cr("line").alias("line"))
+    base = with_columns_once(text, {"fields": split_on(F.col("line"), ",")})
     f = F.col("fields")
     numeric = F.concat(F.slice(f, 1, 1), F.slice(f, 5, 37))
     reason = first_failure(

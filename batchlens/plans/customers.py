@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import DECIMAL_PATTERN, field, split_on, strip_cr, to_long, trim_control
+from batchlens.operators.compute import with_columns_once
 from batchlens.operators.joins import lookup_join
 from batchlens.operators.latest import earliest_by, latest_by
 from batchlens.operators.quarantine import first_failure
@@ -153,12 +154,11 @@ FROM o WHERE landed_at IS NOT NULL GROUP BY 1
 
 def parse_customers(lines: DataFrame) -> DataFrame:
     """Non-empty customer lines with typed fields and ``reason`` (null when valid)."""
-    text = strip_cr("line")
-    base = lines.select("file", "line_no", text.alias("line")).where(F.col("line") != "")
-    f = split_on(F.col("line"), "\t")
-    parsed = base.select("file", "line_no", "line", f.alias("fields"))
+    text = lines.select("file", "line_no", strip_cr("line").alias("line"))
+    parsed = with_columns_once(text, {"fields": split_on(F.col("line"), "\t")}).where(F.col("line") != "")
     fields = F.col("fields")
-    cust_id = to_long(field(fields, 0))
+    parsed = with_columns_once(parsed, {"cust_id": to_long(field(fields, 0))})
+    cust_id = F.col("cust_id")
     reason = first_failure([(F.size(fields) >= 4, "fields"), (cust_id.isNotNull(), "id")])
     return parsed.select(
         "file",
@@ -196,12 +196,14 @@ def parse_orders(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a parsed line; ``amount`` rejects are flagged only
     by ``numeric``, since enrichment keeps lines whatever their amount.
     """
-    text = strip_cr("line")
-    base = lines.select("file", "line_no", "landed_at", text.alias("line")).where(F.col("line") != "")
-    parsed = base.select("file", "line_no", "landed_at", "line", split_on(F.col("line"), "\t").alias("fields"))
+    text = lines.select("file", "line_no", "landed_at", strip_cr("line").alias("line"))
+    parsed = with_columns_once(text, {"fields": split_on(F.col("line"), "\t")}).where(F.col("line") != "")
     fields = F.col("fields")
-    order_id = to_long(field(fields, 0))
-    cust_id = to_long(field(fields, 1))
+    parsed = with_columns_once(
+        parsed, {"order_id": to_long(field(fields, 0)), "cust_id": to_long(field(fields, 1))}
+    )
+    order_id = F.col("order_id")
+    cust_id = F.col("cust_id")
     amount = field(fields, 2)
     reason = first_failure(
         [(F.size(fields) >= 3, "fields"), (order_id.isNotNull(), "order id"), (cust_id.isNotNull(), "customer id")]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.dates import calendar_date, epoch_day, seconds_after_midnight_utc
 from batchlens.functions.text import field, path_segment_after, split_on, strip_cr, to_int
+from batchlens.operators.compute import with_columns_once
 from batchlens.operators.ordering import cluster_and_sort, secondary_sort, top_k_per_group
 from batchlens.operators.quarantine import first_failure, write_with_quarantine
 from batchlens.operators.sketches import quantiles
@@ -148,8 +149,7 @@ def month_list_fields(lines: DataFrame) -> DataFrame:
 
     ``reading`` is the trimmed integer reading, null when field 3 is not one.
     """
-    f = split_on(strip_cr("line"), ",")
-    base = lines.select(f.alias("f")).where(F.size("f") >= 4)
+    base = with_columns_once(lines.select("line"), {"f": split_on(strip_cr("line"), ",")}).where(F.size("f") >= 4)
     c = F.col("f")
     return base.select(
         field(c, 0).alias("year_text"),
@@ -208,11 +208,13 @@ def write_clustered_readings(clustered: DataFrame, path: str) -> None:
 
 def parse_dated_readings(lines: DataFrame) -> DataFrame:
     """Every line under the strict rule, typed, with ``reason`` null when valid."""
-    f = split_on(strip_cr("line"), ",")
-    base = lines.select("file", "line_no", "line", "landed_at", f.alias("f"))
+    base = with_columns_once(lines.select("file", "line_no", "line", "landed_at"), {"f": split_on(strip_cr("line"), ",")})
     c = F.col("f")
-    obs_date = calendar_date(field(c, 0), field(c, 1), field(c, 2))
-    reading = to_int(field(c, 3))
+    base = with_columns_once(
+        base, {"_date": calendar_date(field(c, 0), field(c, 1), field(c, 2)), "_reading": to_int(field(c, 3))}
+    )
+    obs_date = F.col("_date")
+    reading = F.col("_reading")
     reason = first_failure([(F.size(c) == 4, "fields"), (obs_date.isNotNull(), "date"), (reading.isNotNull(), "reading")])
     return base.select(
         "file",

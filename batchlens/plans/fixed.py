@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.dates import compact_date
 from batchlens.functions.text import INTEGER_PATTERN, file_stem, strip_cr
+from batchlens.operators.compute import with_columns_once
 from batchlens.operators.quarantine import first_failure, write_with_quarantine
 from batchlens.sources.lines import read_table
 
@@ -54,10 +55,18 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_fixed_readings(lines: DataFrame, position: str = "byte_offset") -> DataFrame:
     """Every line with ``year``, ``reading``, ``obs_date``, ``station`` and ``reason``."""
-    s = strip_cr("line")
+    lines = with_columns_once(lines, {"_s": strip_cr("line")})
+    s = F.col("_s")
     reading_text = F.substring(s, 9, 1 << 30)
-    reading = F.when(reading_text.rlike(INTEGER_PATTERN), reading_text.try_cast("int"))
-    obs_date = compact_date(F.substring(s, 1, 8))
+    lines = with_columns_once(
+        lines,
+        {
+            "_reading": F.when(reading_text.rlike(INTEGER_PATTERN), reading_text.try_cast("int")),
+            "_date": compact_date(F.substring(s, 1, 8)),
+        },
+    )
+    reading = F.col("_reading")
+    obs_date = F.col("_date")
     reason = first_failure(
         [
             (F.length(s) >= 9, "short"),
@@ -80,7 +89,7 @@ def parse_fixed_readings(lines: DataFrame, position: str = "byte_offset") -> Dat
 def yearly_max_temperature_of(lines: DataFrame) -> DataFrame:
     """Largest reading per year text, years ascending; the date itself is not checked."""
     p = parse_fixed_readings(lines)
-    ok = (F.length(strip_cr("line")) >= 9) & F.col("reading").isNotNull()
+    ok = F.col("reason").isNull() | (F.col("reason") == "date")
     return (
         p.where(ok)
         .groupBy(F.col("year_text").alias("year"))

@@ -27,6 +27,7 @@ from batchlens.functions.text import (
     to_double,
     trim_control,
 )
+from batchlens.operators.compute import with_columns_once
 from batchlens.operators.latest import latest_by
 from batchlens.operators.ordering import top_k_per_group
 from batchlens.operators.quarantine import first_failure, write_with_quarantine
@@ -129,7 +130,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_fields(lines: DataFrame) -> DataFrame:
     """Fields of each line under the legacy rule."""
     text = halve_double_spaces(trim_control("line"))
-    return lines.select(java_split(text, " ").alias("fields"))
+    return with_columns_once(lines.select("line"), {"fields": java_split(text, " ")}).select("fields")
 
 
 def annualized_rainfall_of(lines: DataFrame, days: int = 365) -> DataFrame:
@@ -151,11 +152,18 @@ def annualized_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_rain_records(lines: DataFrame) -> DataFrame:
     """Every line under the record rule with typed fields and ``reason`` (null when valid)."""
     fields = java_split(trim_control("line"), "[ \\t]+")
-    base = lines.select("file", "line_no", F.col("line"), fields.alias("fields"))
+    base = with_columns_once(lines.select("file", "line_no", "line"), {"fields": fields})
     f = F.col("fields")
-    obs_date = calendar_date(field(f, 1), field(f, 2), field(f, 3))
     amount_text = field(f, 11)
-    amount = F.when(amount_text.rlike(DECIMAL_PATTERN), amount_text.try_cast("double"))
+    base = with_columns_once(
+        base,
+        {
+            "_date": calendar_date(field(f, 1), field(f, 2), field(f, 3)),
+            "_amount": F.when(amount_text.rlike(DECIMAL_PATTERN), amount_text.try_cast("double")),
+        },
+    )
+    obs_date = F.col("_date")
+    amount = F.col("_amount")
     flag = field(f, 13)
     reason = first_failure(
         [

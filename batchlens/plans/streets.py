@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchlens.functions.text import field, split_on, strip_cr, to_long, trim_control
+from batchlens.operators.compute import with_columns_once
 from batchlens.sources.lines import read_table
 
 TABLE = "street_lines"
@@ -73,8 +74,8 @@ def with_declared_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def typed_address_table_of(lines: DataFrame) -> DataFrame:
     """``id bigint not null, street string not null`` for every line that parses."""
-    f = split_on(strip_cr("line"), ",")
-    parsed = lines.select(f.alias("f")).where(F.size("f") >= 2).select(
+    split = with_columns_once(lines.select("line"), {"f": split_on(strip_cr("line"), ",")})
+    parsed = split.where(F.size("f") >= 2).select(
         to_long(field(F.col("f"), 0)).alias("id"), trim_control(field(F.col("f"), 1)).alias("street")
     )
     return with_declared_schema(parsed, ADDRESS_SCHEMA)
