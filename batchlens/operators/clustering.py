@@ -47,6 +47,21 @@ def _close(a: list[float], b: list[float], rel: float = 1e-4, abs_tol: float = 1
     return all(abs(x - y) <= max(abs_tol, rel * max(abs(x), abs(y))) for x, y in zip(a, b))
 
 
+def prepare_records(records: DataFrame, features: str = "features") -> DataFrame:
+    """Features plus their vector form, spread over the cluster and cached.
+
+    A fit makes one pass per iteration, so the parsed records are cached.
+    Input that arrives in fewer partitions than the cluster has cores (a small
+    file is one split) is spread first, so every iteration uses all cores.
+    """
+    spark = records.sparkSession
+    prepared = records.select(array_to_vector(F.col(features)).alias("v"), F.col(features))
+    cores = spark.sparkContext.defaultParallelism
+    if prepared.rdd.getNumPartitions() < cores:
+        prepared = prepared.repartition(cores)
+    return prepared.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fit_kmeans(
     records: DataFrame,
     features: str = "features",
@@ -61,9 +76,12 @@ def fit_kmeans(
     After the library fit, Lloyd steps are repeated (each one aggregation)
     until every centre is the mean of the records nearest to it, so the
     reported centres are a fixed point even when the fit stopped on its
-    iteration limit. Clusters are numbered by the sorted order.
+    iteration limit. Clusters are numbered by the sorted order. ``records``
+    may come from :func:`prepare_records`, which lets several fits share one
+    cached copy.
     """
-    cached = records.select(array_to_vector(F.col(features)).alias("v"), F.col(features)).persist(StorageLevel.MEMORY_AND_DISK)
+    owned = "v" not in records.columns
+    cached = prepare_records(records, features) if owned else records
     try:
         model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="v", initMode="k-means||").fit(cached)
         centres = sorted([list(map(float, c)) for c in model.clusterCenters()])
@@ -76,7 +94,8 @@ def fit_kmeans(
             centres = updated
         return centres
     finally:
-        cached.unpersist()
+        if owned:
+            cached.unpersist()
 
 
 def training_cost(records: DataFrame, features: str, centres: list[list[float]]) -> Column:

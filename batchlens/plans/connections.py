@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchlens.functions.text import NUMBER_PATTERN, field, split_on, strip_cr
-from batchlens.operators.clustering import DEFAULT_SEED, centres_frame, fit_kmeans, nearest_centre
+from batchlens.operators.clustering import DEFAULT_SEED, centres_frame, fit_kmeans, nearest_centre, prepare_records
 from batchlens.operators.compute import with_columns_once
 from batchlens.operators.quarantine import first_failure, write_with_quarantine
 from batchlens.sources.lines import read_table
@@ -260,13 +260,16 @@ def kmeans_cost_by_k_of(spark: SparkSession, lines: DataFrame, ks: tuple[int, ..
     ``cost`` is the total over all valid records; ``mean_distance`` is the mean
     distance of a record to its centre.
     """
-    records = valid_connections(lines).select("features")
+    records = prepare_records(valid_connections(lines).select("features"))
     rows = []
-    for k in ks:
-        centres = fit_kmeans(records, "features", k=k, max_iter=20, tol=1e-4, seed=seed)
-        near = nearest_centre(F.col("features"), centres)
-        agg = records.agg(F.sum(near["sq"]).alias("cost"), F.avg(F.sqrt(near["sq"])).alias("mean_distance")).first()
-        rows.append((k, float(agg["cost"]), float(agg["mean_distance"])))
+    try:
+        for k in ks:
+            centres = fit_kmeans(records, "features", k=k, max_iter=20, tol=1e-4, seed=seed)
+            near = nearest_centre(F.col("features"), centres)
+            agg = records.agg(F.sum(near["sq"]).alias("cost"), F.avg(F.sqrt(near["sq"])).alias("mean_distance")).first()
+            rows.append((k, float(agg["cost"]), float(agg["mean_distance"])))
+    finally:
+        records.unpersist()
     schema = T.StructType(
         [
             T.StructField("k", T.IntegerType(), False),

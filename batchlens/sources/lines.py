@@ -15,8 +15,18 @@ from batchlens.functions.text import java_split
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored under ``data_dir``.
+
+    A small table may arrive as fewer splits than the cluster has cores (a
+    Parquet file splits only at row groups); it is then spread round-robin so
+    the text parsing that follows uses every core. Large inputs already have
+    enough splits and are read as they are.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def scan_text_lines(spark: SparkSession, path: str, position: str = "line_no") -> DataFrame:
