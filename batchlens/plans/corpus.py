@@ -195,16 +195,15 @@ def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_words_of(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Words making up at least ``share`` of all non-empty tokens, with their counts.
 
-    Counts are exact: a per-word aggregation with map-side combining, then a
-    filter against the corpus total, which comes from the same aggregation.
-    At most ``1 / share`` words can pass, so the result is bounded.
+    The corpus total is one scan without a shuffle; the counts are exact, from
+    a per-word aggregation with map-side combining, filtered against the
+    total. At most ``1 / share`` words can pass, so the result is bounded.
     """
+    tokens = lines.select(F.size(non_empty(whitespace_tokens(strip_cr("line")))).alias("k"))
+    total = tokens.agg(F.sum("k").alias("t")).first()["t"] or 0
     counts = count_words(whitespace_words(lines, keep_empty=False))
-    total = counts.agg(F.sum("n").alias("total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("n") >= F.col("total") * F.lit(share))
-        .select("word", F.col("n").cast("bigint").alias("n_estimate"))
+    return counts.where(F.col("n") >= F.lit(float(total) * share)).select(
+        "word", F.col("n").cast("bigint").alias("n_estimate")
     )
 
 

@@ -28,7 +28,7 @@ from batchlens.operators.compute import with_columns_once
 from batchlens.operators.joins import lookup_join
 from batchlens.operators.latest import earliest_by, latest_by
 from batchlens.operators.quarantine import first_failure
-from batchlens.operators.sketches import distinct_estimate_per_group, quantiles
+from batchlens.operators.sketches import DEFAULT_LG_K, quantiles
 from batchlens.functions.dates import utc_month
 from batchlens.sources.lines import read_table
 from batchlens.sources.sinks import write_table
@@ -459,11 +459,12 @@ def write_orders(orders: DataFrame, table_path: str, duplicates_path: str, quara
 
 
 def distinct_customers_approx_of(orders: DataFrame) -> DataFrame:
-    """Per UTC arrival month: exact parsed lines and estimated distinct customers."""
-    arrived = parsed_orders(orders).where(F.col("landed_at").isNotNull()).withColumn("month", utc_month(F.col("landed_at")))
-    lines = arrived.groupBy("month").agg(F.count(F.lit(1)).alias("lines"))
-    est = distinct_estimate_per_group(arrived, "month", "cust_id", "approx_customers")
-    return lines.join(est, "month").select("month", "lines", "approx_customers")
+    """Per UTC arrival month: exact parsed lines and estimated distinct customers, in one pass."""
+    arrived = parsed_orders(orders).where(F.col("landed_at").isNotNull())
+    return arrived.groupBy(utc_month(F.col("landed_at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("cust_id"), DEFAULT_LG_K)).cast("double").alias("approx_customers"),
+    )
 
 
 def distinct_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,14 +32,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def scan_text_lines(spark: SparkSession, path: str, position: str = "line_no") -> DataFrame:
     """One row per line of every text file under ``path`` (file or directory).
 
-    Large files stay splittable. ``position`` orders the lines of a file: it is
-    built from the split's start offset and a per-task increasing id, so it is
-    monotone within a file but not contiguous.
+    Large files stay splittable. ``position`` orders the lines of a file: the
+    split's start offset, then the row's index within its task (the low 33
+    bits of ``monotonically_increasing_id``), combined as a ``decimal(38,0)``
+    so neither part can overflow. It is monotone within a file but not
+    contiguous.
     """
     df = spark.read.option("recursiveFileLookup", "true").text(path)
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    pos = F.col("_metadata.file_block_start").cast("decimal(38,0)") * F.lit(1 << 33) + row_in_task
     return df.select(
         F.col("_metadata.file_path").alias("file"),
-        (F.col("_metadata.file_block_start") * F.lit(1 << 20) + F.monotonically_increasing_id()).alias(position),
+        pos.cast("decimal(38,0)").alias(position),
         F.col("value").alias("line"),
     )
 
