@@ -19,17 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.dates import calendar_date, epoch_day
-from batchlens.functions.text import (
-    DECIMAL_PATTERN,
-    field,
-    halve_double_spaces,
-    java_split,
-    to_double,
-    trim_control,
-)
+from batchlens.functions.text import DECIMAL_PATTERN, field, java_split, to_double, trim_control
 from batchlens.operators.compute import with_columns_once
 from batchlens.operators.latest import latest_by
 from batchlens.operators.ordering import top_k_per_group
+from batchlens.operators.records import filter_field_count, filter_sentinels, parse_space_padded
 from batchlens.operators.quarantine import first_failure, write_with_quarantine
 from batchlens.operators.sketches import quantiles
 from batchlens.sources.lines import read_table
@@ -127,20 +121,19 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE)
 
 
-def legacy_fields(lines: DataFrame) -> DataFrame:
-    """Fields of each line under the legacy rule."""
-    text = halve_double_spaces(trim_control("line"))
-    return with_columns_once(lines.select("line"), {"fields": java_split(text, " ")}).select("fields")
+def clean_legacy_records(lines: DataFrame) -> DataFrame:
+    """``year`` text and ``amount`` of 15-field records that pass the sentinel checks."""
+    f = F.col("fields")
+    records = filter_field_count(parse_space_padded(lines.select("line")), exactly=15).select(
+        field(f, 1).alias("year"), field(f, 11).alias("amount_text"), field(f, 13).alias("flag")
+    )
+    clean = filter_sentinels(records, {"flag": [UNUSABLE_FLAG], "amount_text": [MISSING_AMOUNT]})
+    return clean.select("year", to_double(F.col("amount_text")).alias("amount")).where(F.col("amount").isNotNull())
 
 
 def annualized_rainfall_of(lines: DataFrame, days: int = 365) -> DataFrame:
     """Mean of field 11 per field-1 text over clean records, times ``days``, largest first."""
-    f = F.col("fields")
-    amount_text = field(f, 11)
-    clean = legacy_fields(lines).where(
-        (F.size(f) == 15) & (field(f, 13) != UNUSABLE_FLAG) & (amount_text != MISSING_AMOUNT) & to_double(amount_text).isNotNull()
-    )
-    out = clean.groupBy(field(f, 1).alias("year")).agg((F.avg(to_double(amount_text)) * F.lit(float(days))).alias("annualized"))
+    out = clean_legacy_records(lines).groupBy("year").agg((F.avg("amount") * F.lit(float(days))).alias("annualized"))
     return out.orderBy(F.col("annualized").desc(), F.col("year").asc())
 
 

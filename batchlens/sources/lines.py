@@ -48,6 +48,15 @@ def scan_text_lines(spark: SparkSession, path: str, position: str = "line_no") -
     )
 
 
+def table_from_records(spark: SparkSession, records, schema) -> DataFrame:
+    """Distribute an in-memory collection as a table with declared names, types and nullability.
+
+    ``records`` are tuples in schema order; ``schema`` is a ``StructType`` or a
+    DDL string. Values that break a non-nullable field fail immediately.
+    """
+    return spark.createDataFrame(records, schema, verifySchema=True)
+
+
 def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: ``file`` and its whole ``content``."""
     df = spark.read.text(path, wholetext=True, recursiveFileLookup=True)

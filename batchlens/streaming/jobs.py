@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.functions.text import field, split_on, strip_cr, to_double, to_long
+from batchlens.functions.text import field, split_on, strip_cr, to_long
 from batchlens.operators.joins import lookup_join
 from batchlens.plans import births, connections, corpus, customers, dated, rain
 from batchlens.session import fresh_dir
@@ -98,16 +98,8 @@ def label_distribution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_annualized_rainfall(lines: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True):
     """Per-year sums and counts of clean amounts, kept in the state store."""
-    f = F.col("fields")
-    amount_text = field(f, 11)
-    clean = rain.legacy_fields(lines).where(
-        (F.size(f) == 15)
-        & (field(f, 13) != rain.UNUSABLE_FLAG)
-        & (amount_text != rain.MISSING_AMOUNT)
-        & to_double(amount_text).isNotNull()
-    )
-    sums = clean.groupBy(field(f, 1).alias("year")).agg(
-        F.sum(to_double(amount_text)).alias("amount_sum"), F.count(F.lit(1)).alias("records")
+    sums = rain.clean_legacy_records(lines).groupBy("year").agg(
+        F.sum("amount").alias("amount_sum"), F.count(F.lit(1)).alias("records")
     )
     return run_to_table(sums, table_path, checkpoint_path, available_now=available_now)
 
