@@ -80,3 +80,64 @@ def sort_by_measure(df: DataFrame, measure: str, keys: Sequence[str], descending
     """Global order by a computed value, ties broken by the keys ascending."""
     m = F.col(measure).desc() if descending else F.col(measure).asc()
     return df.orderBy(m, *[F.col(k).asc() for k in keys])
+
+
+DEFAULT_BUCKET_ROWS = 1 << 20
+
+
+def _bucketed(df: DataFrame, order_by: Sequence[str], bucket_rows: int) -> tuple[DataFrame, list[str], str]:
+    *prefix, last = order_by
+    return df.withColumn("_bucket", F.floor(F.col(last) / F.lit(bucket_rows))), list(prefix), last
+
+
+def row_number_in_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    out: str = "rank",
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    total_as: str | None = None,
+) -> DataFrame:
+    """1-based position of each row within its key in ``order_by`` order, skew-safe.
+
+    ``order_by`` ends in a numeric position (such as ``line_no``). Rows are
+    cut into position buckets of ``bucket_rows``; each bucket is ranked on
+    its own and shifted by the row count of the key's earlier buckets, which
+    comes from a per-bucket count. No window holds more than one bucket of
+    rows, so a key with a large share of all rows is spread over many tasks.
+    ``total_as`` also names a column with the key's total row count.
+    """
+    b, prefix, last = _bucketed(df, order_by, bucket_rows)
+    bucket_keys = [*keys, *prefix, "_bucket"]
+    counts = b.groupBy(*bucket_keys).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy(*prefix, "_bucket")
+    extra = [F.sum("_n").over(Window.partitionBy(*keys)).cast("int").alias(total_as)] if total_as else []
+    offsets = counts.select(*bucket_keys, (F.sum("_n").over(earlier) - F.col("_n")).alias("_offset"), *extra)
+    local = b.withColumn("_local", F.row_number().over(Window.partitionBy(*bucket_keys).orderBy(last)))
+    ranked = local.join(offsets, bucket_keys)
+    return ranked.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_bucket", "_local", "_offset")
+
+
+def previous_in_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    values: Sequence[str],
+    out: str = "previous",
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
+    """The ``values`` struct of the preceding row of the same key, skew-safe.
+
+    Inside a position bucket this is a lag; the first row of a bucket takes
+    the last row of the key's previous non-empty bucket, found from a
+    per-bucket ``max_by``. Null for the first row of a key.
+    """
+    b, prefix, last = _bucketed(df, order_by, bucket_rows)
+    bucket_keys = [*keys, *prefix, "_bucket"]
+    v = F.struct(*[F.col(c) for c in values])
+    within = b.withColumn("_lag", F.lag(v).over(Window.partitionBy(*bucket_keys).orderBy(last)))
+    tails = b.groupBy(*bucket_keys).agg(F.max_by(v, F.col(last)).alias("_tail"))
+    earlier = Window.partitionBy(*keys).orderBy(*prefix, "_bucket")
+    carried = tails.select(*bucket_keys, F.lag("_tail").over(earlier).alias("_carry"))
+    joined = within.join(carried, bucket_keys)
+    return joined.withColumn(out, F.coalesce("_lag", "_carry")).drop("_bucket", "_lag", "_carry")

@@ -27,6 +27,7 @@ from batchlens.functions.text import DECIMAL_PATTERN, field, split_on, strip_cr,
 from batchlens.operators.compute import with_columns_once
 from batchlens.operators.joins import lookup_join
 from batchlens.operators.latest import earliest_by, latest_by
+from batchlens.operators.ordering import previous_in_key, row_number_in_key
 from batchlens.operators.quarantine import first_failure
 from batchlens.operators.sketches import DEFAULT_LG_K, quantiles
 from batchlens.functions.dates import utc_month
@@ -280,9 +281,14 @@ def customer_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_customers_of(customers: DataFrame) -> DataFrame:
-    """Valid customer lines with ``version``, their 1-based rank in ``(file, line_no)`` order."""
-    w = Window.partitionBy("cust_id").orderBy("file", "line_no")
-    return valid_customers(customers).withColumn("version", F.row_number().over(w).cast("int"))
+    """Valid customer lines with ``version``, their 1-based rank in ``(file, line_no)`` order.
+
+    The rank is computed per position bucket and shifted by the counts of
+    earlier buckets, so a customer with a large share of all lines is not
+    ranked in one task.
+    """
+    ranked = row_number_in_key(valid_customers(customers), ["cust_id"], ["file", "line_no"], out="version")
+    return ranked.select("file", "line_no", "cust_id", "name", "address", "phone", "version")
 
 
 def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,21 +300,25 @@ def write_customers(customers: DataFrame, table_path: str, quarantine_path: str)
     """Write all customer versions and the rejected non-empty lines with a reason."""
     parsed = parse_customers(customers).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        w = Window.partitionBy("cust_id").orderBy("file", "line_no")
         valid = parsed.where(F.col("reason").isNull()).select("file", "line_no", "cust_id", "name", "address", "phone")
-        write_table(valid.withColumn("version", F.row_number().over(w).cast("int")), table_path)
+        write_table(row_number_in_key(valid, ["cust_id"], ["file", "line_no"], out="version"), table_path)
         write_table(parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason"), quarantine_path)
     finally:
         parsed.unpersist()
 
 
 def customer_history_of(customers: DataFrame) -> DataFrame:
-    """Each distinct change of name, address or phone per customer, in line order."""
-    w = Window.partitionBy("cust_id").orderBy("file", "line_no")
-    values = F.struct("name", "address", "phone")
-    marked = valid_customers(customers).withColumn("_changed", ~F.coalesce(F.lag(values).over(w) == values, F.lit(False)))
-    versions = marked.where("_changed").withColumn("version", F.row_number().over(w).cast("int"))
-    last = F.max("version").over(Window.partitionBy("cust_id"))
+    """Each distinct change of name, address or phone per customer, in line order.
+
+    A line starts a version when its fields differ from the preceding valid
+    line of the customer (which always equals the current version). The
+    preceding line, the version numbers and the current flag are found per
+    position bucket, so no task holds all lines of one customer.
+    """
+    fields = ["name", "address", "phone"]
+    with_prev = previous_in_key(valid_customers(customers), ["cust_id"], ["file", "line_no"], fields, out="_prev")
+    changed = with_prev.where(~F.col("_prev").eqNullSafe(F.struct(*fields))).drop("_prev")
+    versions = row_number_in_key(changed, ["cust_id"], ["file", "line_no"], out="version", total_as="_last")
     return versions.select(
         "cust_id",
         "version",
@@ -317,7 +327,7 @@ def customer_history_of(customers: DataFrame) -> DataFrame:
         "phone",
         F.col("file").alias("from_file"),
         F.col("line_no").alias("from_line_no"),
-        (F.col("version") == last).alias("is_current"),
+        (F.col("version") == F.col("_last")).alias("is_current"),
     )
 
 

@@ -64,3 +64,25 @@ def test_table_from_records_declares_nullability(spark):
     assert df.schema == schema and df.count() == 2
     with pytest.raises(Exception):
         table_from_records(spark, [(None, "Elm")], schema)
+
+
+def test_bucketed_rank_and_previous_match_plain_windows(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from batchlens.operators.ordering import previous_in_key, row_number_in_key
+
+    # One hot key spread over many small buckets, plus a few other keys.
+    rows = [("f1" if i < 40 else "f2", i, 1 if i % 5 else 2, f"v{i // 3}") for i in range(90)]
+    df = spark.createDataFrame(rows, "file string, line_no bigint, k int, v string")
+    w = Window.partitionBy("k").orderBy("file", "line_no")
+    expected = {(r["file"], r["line_no"]): (r["rn"], r["prev"]) for r in df.select(
+        "file", "line_no", F.row_number().over(w).alias("rn"), F.lag(F.struct("v")).over(w).alias("prev")).collect()}
+    ranked = row_number_in_key(df, ["k"], ["file", "line_no"], bucket_rows=7, total_as="total")
+    prev = previous_in_key(df, ["k"], ["file", "line_no"], ["v"], bucket_rows=7)
+    got_rank = {(r["file"], r["line_no"]): r["rank"] for r in ranked.collect()}
+    got_prev = {(r["file"], r["line_no"]): r["previous"] for r in prev.collect()}
+    assert got_rank == {key: v[0] for key, v in expected.items()}
+    assert got_prev == {key: v[1] for key, v in expected.items()}
+    totals = {r["k"]: r["total"] for r in ranked.select("k", "total").distinct().collect()}
+    assert totals == {1: 72, 2: 18}
