@@ -84,6 +84,16 @@ CUSTOMER_LATEST_SQL = _PARSE_SQL + """
 SELECT cust_id, name, address, phone, file, line_no, versions::BIGINT AS versions FROM latest
 """
 
+# DuckDB: the current customer table with the file of each winning line.
+CURRENT_CUSTOMERS_BY_FILE_SQL = _PARSE_SQL + """
+SELECT cust_id, name, address, phone, file AS updated_file FROM latest
+"""
+
+# DuckDB: the current customer table with the position of each winning line.
+CURRENT_CUSTOMERS_BY_POSITION_SQL = _PARSE_SQL + """
+SELECT cust_id, name, address, phone, file, line_no FROM latest
+"""
+
 # DuckDB: every valid customer line with its version number.
 INGEST_CUSTOMERS_SQL = _PARSE_SQL + """
 SELECT file, line_no, cust_id, name, address, phone,
@@ -493,3 +503,43 @@ def order_amount_quantiles_of(orders: DataFrame) -> DataFrame:
 def order_amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile order amount per arrival month."""
     return order_amount_quantiles_of(_orders(spark, data_dir))
+
+
+# DuckDB: orders and exact spend per matched customer and UTC arrival month.
+CUSTOMER_ORDER_TOTALS_BY_MONTH_SQL = _PARSE_SQL.replace(
+    "e AS (SELECT o.cust_id, o.order_id, o.amount, o.numeric,",
+    "e AS (SELECT o.cust_id, o.order_id, o.amount, o.numeric, o.landed_at,",
+) + r"""
+SELECT cust_id, strftime(landed_at, '%Y-%m') AS month, any_value(name) AS name, count(*)::BIGINT AS orders,
+       count(*) FILTER (WHERE numeric)::BIGINT AS priced_orders,
+       CAST(coalesce(sum(CASE WHEN numeric THEN CAST(regexp_replace(amount, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DECIMAL(38,10)) END), 0) AS DECIMAL(20,2)) AS total_amount
+FROM e WHERE landed_at IS NOT NULL GROUP BY cust_id, month
+"""
+
+
+def customer_order_totals_by_month_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders, priced orders and exact spend per matched customer and UTC arrival month.
+
+    Shows how a customer's share moves over time. Orders are summed per
+    (customer, month) before the size-checked lookup of the customer name.
+    """
+    arrived = parsed_orders(orders).where(F.col("landed_at").isNotNull())
+    per_month = arrived.groupBy("cust_id", utc_month(F.col("landed_at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("numeric"), 1)).alias("priced_orders"),
+        F.sum(exact_amount(F.col("amount"))).alias("_total"),
+    )
+    dim = latest_customers(customers).select("cust_id", "name")
+    return lookup_join(per_month, dim, ["cust_id"]).select(
+        "cust_id",
+        "month",
+        "name",
+        "orders",
+        "priced_orders",
+        F.round(F.coalesce(F.col("_total"), F.lit(0)), 2).cast("decimal(20,2)").alias("total_amount"),
+    )
+
+
+def customer_order_totals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and spend per matched customer and arrival month."""
+    return customer_order_totals_by_month_of(_orders(spark, data_dir), _customers(spark, data_dir))

@@ -399,3 +399,34 @@ def distinct_dated_readings_of(lines: DataFrame) -> DataFrame:
 def distinct_dated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse repeated sensor lines to one row per station, date and reading."""
     return distinct_dated_readings_of(_lines(spark, data_dir))
+
+
+# DuckDB: coldest and warmest daily mean per station and year, earliest date on ties.
+STATION_YEARLY_TEMPERATURE_RANGE_SQL = _STRICT_SQL + """
+SELECT station, year(obs_date)::INTEGER AS year,
+       arg_min(obs_date, (daily_mean, obs_date)) AS coldest_date, min(daily_mean) AS coldest_mean,
+       arg_min(obs_date, (-daily_mean, obs_date)) AS warmest_date, max(daily_mean) AS warmest_mean,
+       count(*)::INTEGER AS days
+FROM daily GROUP BY ALL
+"""
+
+
+def station_yearly_temperature_range_of(lines: DataFrame) -> DataFrame:
+    """Per station and year: the coldest and warmest daily mean with their dates, and days with readings.
+
+    Ties go to the earliest date. Two aggregations: daily means, then
+    ``min_by`` picks per station and year, both combined on the map side.
+    """
+    d = daily_readings(lines)
+    return d.groupBy("station", F.year("obs_date").alias("year")).agg(
+        F.min_by("obs_date", F.struct("daily_mean", "obs_date")).alias("coldest_date"),
+        F.min("daily_mean").alias("coldest_mean"),
+        F.min_by("obs_date", F.struct((-F.col("daily_mean")).alias("neg"), F.col("obs_date"))).alias("warmest_date"),
+        F.max("daily_mean").alias("warmest_mean"),
+        F.count(F.lit(1)).cast("int").alias("days"),
+    )
+
+
+def station_yearly_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coldest and warmest day of each station and year by daily mean temperature."""
+    return station_yearly_temperature_range_of(_lines(spark, data_dir))
