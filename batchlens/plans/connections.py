@@ -258,13 +258,15 @@ def kmeans_cost_by_k_of(spark: SparkSession, lines: DataFrame, ks: tuple[int, ..
     """Within-cluster sum of squared distances of a fit for each k, to choose k.
 
     ``cost`` is the total over all valid records; ``mean_distance`` is the mean
-    distance of a record to its centre.
+    distance of a record to its centre. All fits share one cached copy of the
+    parsed records; the library fit is used as is (no fixed-point polishing),
+    since only the cost curve is reported.
     """
     records = prepare_records(valid_connections(lines).select("features"))
     rows = []
     try:
         for k in ks:
-            centres = fit_kmeans(records, "features", k=k, max_iter=20, tol=1e-4, seed=seed)
+            centres = fit_kmeans(records, "features", k=k, max_iter=20, tol=1e-4, seed=seed, polish_rounds=0)
             near = nearest_centre(F.col("features"), centres)
             agg = records.agg(F.sum(near["sq"]).alias("cost"), F.avg(F.sqrt(near["sq"])).alias("mean_distance")).first()
             rows.append((k, float(agg["cost"]), float(agg["mean_distance"])))
