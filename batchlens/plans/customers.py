@@ -84,6 +84,18 @@ CUSTOMER_LATEST_SQL = _PARSE_SQL + """
 SELECT cust_id, name, address, phone, file, line_no, versions::BIGINT AS versions FROM latest
 """
 
+# DuckDB: rows, parsed orders and exact numeric amounts per UTC arrival hour.
+HOURLY_ORDER_COUNTS_SQL = _PARSE_SQL + r"""
+, h AS (SELECT date_trunc('hour', landed_at) AS window_start, count(*)::BIGINT AS lines FROM ol
+        WHERE landed_at IS NOT NULL GROUP BY 1),
+p AS (SELECT date_trunc('hour', landed_at) AS window_start, count(*)::BIGINT AS orders,
+             CAST(coalesce(sum(CASE WHEN numeric THEN CAST(regexp_replace(amount, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DECIMAL(38,10)) END), 0) AS DECIMAL(20,2)) AS amount_total
+      FROM o WHERE landed_at IS NOT NULL GROUP BY 1)
+SELECT h.window_start, h.lines, coalesce(p.orders, 0)::BIGINT AS orders,
+       coalesce(p.amount_total, 0)::DECIMAL(20,2) AS amount_total
+FROM h LEFT JOIN p ON h.window_start = p.window_start
+"""
+
 # DuckDB: the current customer table with the file of each winning line.
 CURRENT_CUSTOMERS_BY_FILE_SQL = _PARSE_SQL + """
 SELECT cust_id, name, address, phone, file AS updated_file FROM latest

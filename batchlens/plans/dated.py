@@ -134,6 +134,14 @@ SELECT station, year(obs_date)::INTEGER AS year, min(obs_date) AS first_date, ma
 FROM g GROUP BY ALL
 """
 
+# DuckDB: monthly maximum and count of readings that arrived within 31 days of their date.
+MONTHLY_MAX_ON_TIME_SQL = _STRICT_SQL + """
+SELECT station, year(obs_date)::INTEGER AS year, month(obs_date)::INTEGER AS month, max(reading) AS max_reading,
+       count(*)::BIGINT AS n
+FROM g WHERE landed_at IS NOT NULL AND landed_at < CAST(obs_date AS TIMESTAMPTZ) + INTERVAL 31 DAYS
+GROUP BY ALL
+"""
+
 # DuckDB: repeated sensor lines collapsed per station, date and reading.
 DISTINCT_DATED_READINGS_SQL = _STRICT_SQL + """
 SELECT station, obs_date, reading, count(*)::BIGINT AS copies, min(landed_at) AS first_landed_at FROM g GROUP BY ALL
