@@ -1,4 +1,4 @@
-"""Comparison helpers: run a job and its DuckDB reference SQL over the same tables."""
+"""Comparison helpers: run a job and its DuckDB check SQL over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Queries without exact reference SQL, checked against brute force and their stated laws."""
+"""Queries without exact check SQL, checked against brute force and their stated laws."""
 
 from __future__ import annotations
 

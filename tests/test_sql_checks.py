@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same multiset of rows as DuckDB.
+"""Every job that has DuckDB check SQL returns the same multiset of rows as DuckDB.
 
 The SQL reads the same raw line tables and parses them independently, so both
 the parsing rules and the summaries are checked. Runs on the sf0.01 tables and
@@ -24,12 +24,12 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,job", CASES, ids=[f"{m.__name__.rsplit('.', 1)[1]}.{j}" for m, j in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, module, job):
+def test_job_matches_its_sql(spark, data_root, folder, module, job):
     data_dir = f"{data_root}/{folder}"
     actual = rows_of(getattr(module, job)(spark, data_dir))
     expected = sql_rows(duck(data_dir), getattr(module, job.upper() + "_SQL"))
     assert_same(actual, expected)
 
 
-def test_every_module_has_reference_sql():
+def test_most_jobs_have_check_sql():
     assert len(CASES) >= 50
