@@ -32,12 +32,26 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def build_session(app_name: str = "batchlens", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution on and the UI off, for command-line runs."""
+    """A session for command-line runs on a cluster.
+
+    Adaptive execution re-plans at stage boundaries: it coalesces small shuffle
+    partitions, splits skewed join partitions (a hot customer) and turns joins
+    into broadcasts when a side turns out small. Scans pack files into 256 MB
+    splits; streaming state lives in RocksDB so large keyed state (one row per
+    order id) spills to local disk instead of executor memory. Event times are
+    UTC.
+    """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 * 1024 * 1024))
+        .config("spark.sql.files.maxPartitionBytes", str(256 * 1024 * 1024))
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
