@@ -6,6 +6,14 @@ Examples::
     python -m batchlens.cli enrich_orders --input /data/orders --customers /data/customers --output /out/enriched
     python -m batchlens.cli ingest_orders --input /data/order_lines.parquet --format table --output /warehouse/orders
 
+Streaming jobs watch a folder that Parquet line-table files are added to::
+
+    python -m batchlens.cli stream word_count --input /landing/corpus --output /tables/word_counts \
+        --checkpoint /checkpoints/word_counts [--once]
+
+``--once`` drains what has arrived and stops; without it the query runs until
+stopped. Rerunning with the same checkpoint resumes without double counting.
+
 ``--format text`` (the default) reads raw text files, one row per line;
 ``wholetext`` reads each file whole and splits it on CRLF or LF; ``table``
 reads a stored Parquet line table. Result folders must not exist yet; typed
@@ -41,7 +49,72 @@ def _parquet(df, out):
     write_table(df, out)
 
 
+STREAM_JOBS = (
+    "word_count",
+    "yearly_birth_totals",
+    "label_distribution",
+    "annualized_rainfall",
+    "enrich_orders",
+    "hourly_order_counts",
+    "ingest_orders",
+    "customer_changes",
+    "monthly_max",
+)
+
+
+def stream_main(argv: list[str]) -> None:
+    """Start one streaming job on a folder of arriving Parquet line-table files."""
+    from batchlens.sources.lines import stream_lines
+    from batchlens.streaming import jobs
+
+    parser = argparse.ArgumentParser(prog="batchlens stream")
+    parser.add_argument("job", choices=STREAM_JOBS)
+    parser.add_argument("--input", required=True, help="folder that line-table Parquet files arrive in")
+    parser.add_argument("--output", required=True, help="result table folder")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
+    parser.add_argument("--customers", help="customer line table, for enrich_orders")
+    parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument("--once", action="store_true", help="drain the arrived files, then stop")
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+
+    spark = build_session(f"batchlens-stream-{args.job}", master=args.master)
+    schema = spark.read.parquet(args.input).schema
+    lines = stream_lines(spark, args.input, schema, args.max_files_per_trigger)
+    now = args.once
+    out, ckpt = args.output, args.checkpoint
+    if args.job == "word_count":
+        started = [jobs.start_word_count(lines, out, ckpt, now)]
+    elif args.job == "yearly_birth_totals":
+        started = [jobs.start_yearly_birth_totals(lines, out, ckpt, now)]
+    elif args.job == "label_distribution":
+        started = [jobs.start_label_distribution(lines, out, ckpt, now)]
+    elif args.job == "annualized_rainfall":
+        started = [jobs.start_annualized_rainfall(lines, out, ckpt, now)]
+    elif args.job == "enrich_orders":
+        if not args.customers:
+            parser.error("enrich_orders needs --customers")
+        started = [jobs.start_enrich_orders(lines, spark.read.parquet(args.customers), out, ckpt, now)]
+    elif args.job == "hourly_order_counts":
+        started = [jobs.start_hourly_order_counts(lines, out, ckpt, now)]
+    elif args.job == "ingest_orders":
+        started = list(jobs.start_ingest_orders(lines, out, out + "_quarantine", ckpt, now))
+    elif args.job == "customer_changes":
+        started = [jobs.start_customer_changes(lines, out, ckpt, now)]
+    else:
+        started = list(jobs.start_monthly_max(lines, out, out + "_late", ckpt, now))
+    if not now:
+        for query in started:
+            query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
+    import sys
+
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv and argv[0] == "stream":
+        stream_main(argv[1:])
+        return
     parser = argparse.ArgumentParser(prog="batchlens")
     parser.add_argument("job")
     parser.add_argument("--input", required=True, help="input file, folder or table")

@@ -46,3 +46,22 @@ def test_yearly_birth_totals_reads_whole_files(spark, scratch):
         fh.write("A,F,7\r\nB,M,5\r\n")
     cli.main(["yearly_birth_totals", "--input", f"{scratch}/names", "--output", f"{scratch}/out"])
     assert read_parts(f"{scratch}/out") == ["(1990,12)"]
+
+
+def test_stream_word_count_resumes_from_its_checkpoint(spark, scratch, sf001):
+    from batchlens.streaming.changelog import current_rows
+
+    table = spark.read.parquet(f"{sf001}/corpus_lines.parquet")
+    table.repartition(3).write.parquet(f"{scratch}/parts")
+    parts = sorted(glob.glob(f"{scratch}/parts/*.parquet"))
+    os.makedirs(f"{scratch}/inbox")
+    args = ["stream", "word_count", "--input", f"{scratch}/inbox", "--output", f"{scratch}/out", "--checkpoint", f"{scratch}/ck", "--once"]
+    os.link(parts[0], f"{scratch}/inbox/{os.path.basename(parts[0])}")
+    cli.main(args)
+    for p in parts[1:]:
+        os.link(p, f"{scratch}/inbox/{os.path.basename(p)}")
+    cli.main(args)
+    counts = {r["word"]: r["n"] for r in current_rows(spark, f"{scratch}/out", ["word"]).collect()}
+    from batchlens.plans import corpus
+
+    assert counts == {r["word"]: r["n"] for r in corpus.word_count_of(table).collect()}
