@@ -182,8 +182,13 @@ def distinct_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_words_approx_of(lines: DataFrame) -> DataFrame:
-    """Estimated distinct non-empty words per file, plus a ``file = null`` corpus row."""
-    words = whitespace_words(lines, keep_empty=False)
+    """Estimated distinct non-empty words per file, plus a ``file = null`` corpus row.
+
+    Every file gets a row: a file without tokens keeps one null word (the
+    sketch ignores it), so its estimate is 0.
+    """
+    toks = non_empty(whitespace_tokens(strip_cr("line")))
+    words = lines.select("file", F.explode_outer(toks).alias("word"))
     return distinct_estimate_per_group(words, "file", "word", "approx_distinct", with_total=True)
 
 

@@ -85,7 +85,9 @@ def test_distinct_estimates_within_five_percent(spark, sf001):
     words = exact_distinct(con, corpus._WS_TOKENS_SQL + "SELECT file, count(DISTINCT word) FROM w WHERE word <> '' GROUP BY ALL")
     words[None] = con.sql(corpus._WS_TOKENS_SQL + "SELECT count(DISTINCT word) FROM w WHERE word <> ''").fetchall()[0][0]
     approx = {r["file"]: r["approx_distinct"] for r in corpus.distinct_words_approx(spark, sf001).collect()}
-    assert approx.keys() == words.keys()
+    files = {r[0] for r in con.sql("SELECT DISTINCT file FROM corpus_lines").fetchall()}
+    assert approx.keys() == files | {None}
+    words.update({f: 0 for f in files if f not in words})
     for key, exact in words.items():
         assert abs(approx[key] - exact) <= 0.05 * exact
         if exact < 100:
@@ -99,6 +101,14 @@ def test_distinct_estimates_within_five_percent(spark, sf001):
     assert all(got[m][0] == custs[m][0] and abs(got[m][1] - custs[m][1]) <= 0.05 * custs[m][1] for m in custs)
 
 
+def test_files_without_words_get_a_zero_estimate(spark):
+    from helpers import lines_frame
+
+    lines = lines_frame(spark, ["a b a", "c"], file="t/one.txt").union(lines_frame(spark, ["", "   "], file="t/blank.txt"))
+    got = {r["file"]: r["approx_distinct"] for r in corpus.distinct_words_approx_of(lines).collect()}
+    assert got == {"t/one.txt": 3.0, "t/blank.txt": 0.0, None: 3.0}
+
+
 def test_heavy_hitters_bounds(spark, sf001):
     con = duck(sf001)
     counts = dict(con.sql(corpus._WS_TOKENS_SQL + "SELECT word, count(*) FROM w WHERE word <> '' GROUP BY word").fetchall())
