@@ -46,6 +46,7 @@ def run_to_table(
     output_mode: str = "update",
     available_now: bool = True,
     query_name: str | None = None,
+    wait: bool = True,
 ) -> StreamingQuery:
     """Start ``stream`` writing into a batch-partitioned table; wait when draining.
 
@@ -62,21 +63,30 @@ def run_to_table(
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
-    if available_now:
+    if available_now and wait:
         query.awaitTermination()
     return query
 
 
-def run_append_files(stream: DataFrame, path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
+def run_append_files(
+    stream: DataFrame, path: str, checkpoint_path: str, available_now: bool = True, wait: bool = True
+) -> StreamingQuery:
     """Append ``stream`` to a Parquet file sink, whose commit log makes it exactly-once."""
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path).format("parquet")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start(path)
-    if available_now:
+    if available_now and wait:
         query.awaitTermination()
     return query
 
 
+def await_all(queries, available_now: bool) -> None:
+    """Wait for queries that drain their input; continuous ones keep running."""
+    if available_now:
+        for query in queries:
+            query.awaitTermination()
+
+
 def current_rows(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
     """The latest row of every key in a changelog table."""
     log = spark.read.parquet(table_path)

@@ -22,7 +22,7 @@ from batchlens.operators.joins import lookup_join
 from batchlens.plans import births, connections, corpus, customers, dated, rain
 from batchlens.session import fresh_dir
 from batchlens.sources.lines import read_table, stream_table
-from batchlens.streaming.changelog import all_rows, current_rows, run_append_files, run_to_table
+from batchlens.streaming.changelog import all_rows, await_all, current_rows, run_append_files, run_to_table
 from batchlens.streaming.upsert import customer_upsert
 
 __all__ = [
@@ -172,7 +172,7 @@ def hourly_order_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_ingest_orders(
     orders: DataFrame, table_path: str, quarantine_path: str, checkpoint_path: str, available_now: bool = True
 ):
-    """Two queries over one order stream: kept orders by id, and a quarantine.
+    """Two queries over one order stream, run side by side: kept orders by id, and a quarantine.
 
     The kept line of an order id is the smallest ``(file, line_no)`` among its
     valid lines seen so far; the state store keeps it across batches, so a
@@ -186,8 +186,9 @@ def start_ingest_orders(
     kept = valid.groupBy("order_id").agg(F.min_by(F.struct("file", "line_no", "cust_id", "amount", "landed_at"), position).alias("k"))
     kept = kept.select("order_id", "k.file", "k.line_no", "k.cust_id", "k.amount", "k.landed_at")
     rejects = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
-    q1 = run_to_table(kept, table_path, f"{checkpoint_path}/orders", available_now=available_now)
-    q2 = run_append_files(rejects, quarantine_path, f"{checkpoint_path}/quarantine", available_now=available_now)
+    q1 = run_to_table(kept, table_path, f"{checkpoint_path}/orders", available_now=available_now, wait=False)
+    q2 = run_append_files(rejects, quarantine_path, f"{checkpoint_path}/quarantine", available_now=available_now, wait=False)
+    await_all([q1, q2], available_now)
     return q1, q2
 
 
@@ -233,8 +234,9 @@ def start_monthly_max(lines: DataFrame, table_path: str, late_path: str, checkpo
         .agg(F.max("reading").alias("max_reading"), F.count(F.lit(1)).alias("n"))
     )
     late = valid.where(~on_time).select(*dated.DATED_COLUMNS)
-    q1 = run_to_table(monthly, table_path, f"{checkpoint_path}/monthly", available_now=available_now)
-    q2 = run_append_files(late, late_path, f"{checkpoint_path}/late", available_now=available_now)
+    q1 = run_to_table(monthly, table_path, f"{checkpoint_path}/monthly", available_now=available_now, wait=False)
+    q2 = run_append_files(late, late_path, f"{checkpoint_path}/late", available_now=available_now, wait=False)
+    await_all([q1, q2], available_now)
     return q1, q2
 
 
