@@ -104,3 +104,38 @@ def test_customer_upsert_is_idempotent_and_resumes(spark, sf001, scratch):
     assert again == []
     apply_batch(spark, target, batched.where(F.col("file").endswith("#1")), sorted(applied_batches(spark, target))[1])
     assert rows_of(current_customers(spark, target)) == before
+
+
+def test_hourly_counts_accept_late_rows_within_twenty_days(spark, scratch):
+    import datetime
+
+    from batchlens.streaming.changelog import current_rows as current
+
+    def batch(name, rows):
+        df = spark.createDataFrame(rows, "file string, line_no bigint, line string, landed_at timestamp")
+        df.coalesce(1).write.parquet(f"{scratch}/stage/{name}")
+        src = glob.glob(f"{scratch}/stage/{name}/*.parquet")[0]
+        os.makedirs(f"{scratch}/inbox", exist_ok=True)
+        shutil.copy(src, f"{scratch}/inbox/{name}.parquet")
+
+    day = datetime.datetime(2025, 3, 1, 10, 30)
+    schema_df = spark.createDataFrame([], "file string, line_no bigint, line string, landed_at timestamp")
+    batch("a", [("o", 0, "1\t5\t2.50", day + datetime.timedelta(days=30))])
+    jobs.start_hourly_order_counts(stream_lines(spark, f"{scratch}/inbox", schema_df.schema, 1), f"{scratch}/out", f"{scratch}/ck")
+    batch("b", [("o", 1, "2\t5\tN/A", day + datetime.timedelta(days=12)), ("o", 2, "", day + datetime.timedelta(days=12))])
+    jobs.start_hourly_order_counts(stream_lines(spark, f"{scratch}/inbox", schema_df.schema, 1), f"{scratch}/out", f"{scratch}/ck")
+    rows = {r["window_start"]: (r["lines"], r["orders"]) for r in current(spark, f"{scratch}/out", ["window_start"]).collect()}
+    late_hour = (day + datetime.timedelta(days=12)).replace(minute=0)
+    assert rows[late_hour] == (2, 1)
+
+
+def test_monthly_max_sets_late_lines_aside(spark, sf001, scratch):
+    from batchlens.plans import dated
+
+    lines = read_table(spark, sf001, dated.TABLE)
+    out, late, ckpt = f"{scratch}/out", f"{scratch}/late", f"{scratch}/ck"
+    schema = lines.schema
+    split_into_files(spark, lines, f"{scratch}/inbox", 3)
+    jobs.start_monthly_max(stream_lines(spark, f"{scratch}/inbox", schema, 1), out, late, ckpt)
+    on_time = sum(r["n"] for r in current_rows(spark, out, ["station", "year", "month"]).collect())
+    assert on_time + spark.read.parquet(late).count() == dated.valid_readings(lines).count()
