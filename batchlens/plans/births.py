@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from batchlens.functions.text import UNSIGNED_PATTERN, field, split_on, strip_cr, to_long, trim_control
 from batchlens.operators.compute import with_columns_once
 from batchlens.operators.ordering import dense_rank_within, top_k_per_group
+from batchlens.operators.records import key_from_filename
 from batchlens.operators.quarantine import first_failure, write_with_quarantine
 from batchlens.operators.sketches import distinct_estimate_per_group
 from batchlens.sources.lines import read_table
@@ -304,3 +305,14 @@ def birth_totals_by_region_of(lines: DataFrame) -> DataFrame:
 def birth_totals_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Births per region, year and sex, the region taken from the file's directory."""
     return birth_totals_by_region_of(_lines(spark, data_dir))
+
+
+# DuckDB: the year key of every name-file line, cut from its path.
+YEAR_KEYS_SQL = """
+SELECT file, line_no, substr(file, length(file) - 7, 4) AS year FROM birth_lines
+"""
+
+
+def year_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name-file line with the year taken from its path."""
+    return key_from_filename(_lines(spark, data_dir).select("file", "line_no"))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from batchlens.functions.text import NUMBER_PATTERN, field, split_on, strip_cr
 from batchlens.operators.clustering import DEFAULT_SEED, centres_frame, fit_kmeans, nearest_centre, prepare_records
 from batchlens.operators.compute import with_columns_once
+from batchlens.operators.records import labeled_features, parse_delimited
 from batchlens.operators.quarantine import first_failure, write_with_quarantine
 from batchlens.sources.lines import read_table
 
@@ -303,3 +304,18 @@ def connection_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag connection records far from every k-means centre as anomalies."""
     lines = _lines(spark, data_dir)
     return connection_anomalies_of(lines, fitted_centres(lines))
+
+
+# DuckDB: label and unscaled features of every line, categorical fields 1-3 removed.
+LABELLED_FEATURE_VECTORS_SQL = _PARSE_SQL + r"""
+SELECT file, line_no, CASE WHEN len(p) = 0 THEN NULL ELSE p[len(p)] END AS label,
+       [CASE WHEN regexp_matches(x, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(x AS DOUBLE) END
+        FOR x IN list_filter(p[1:len(p) - 1], lambda x, i: i NOT IN (2, 3, 4))] AS features
+FROM f
+"""
+
+
+def labelled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every connection line as ``label`` (last field) and unscaled ``features``, no validation."""
+    parsed = parse_delimited(_lines(spark, data_dir), ",", {})
+    return labeled_features(parsed).select("file", "line_no", "label", "features")

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from batchlens.functions.text import non_empty, space_tokens, strip_cr, whitespace_tokens
 from batchlens.operators.ordering import top_k, top_k_per_group
 from batchlens.operators.sketches import distinct_estimate_per_group
+from batchlens.operators.records import tokenize
+from batchlens.session import fresh_dir
 from batchlens.sources.lines import read_table
+from batchlens.sources.sinks import write_tuple_text
 
 TABLE = "corpus_lines"
 
@@ -215,3 +218,34 @@ def heavy_hitter_words_of(lines: DataFrame, share: float = 0.01) -> DataFrame:
 def heavy_hitter_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that each make up at least 1% of all corpus tokens, with their counts."""
     return heavy_hitter_words_of(_lines(spark, data_dir))
+
+
+# DuckDB: every single-space token with its line.
+SPACE_TOKEN_ROWS_SQL = r"""
+WITH l AS (SELECT file, line_no, regexp_replace(line, '\r$', '') AS s FROM corpus_lines),
+t AS (
+  SELECT file, line_no, CASE WHEN s = '' THEN ['']
+              WHEN regexp_replace(s, ' +$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(s, ' +$', ''), ' ') END AS toks
+  FROM l)
+SELECT file, line_no, unnest(toks) AS word FROM t
+"""
+
+# DuckDB: the word counts rendered as (word,n) text lines.
+WORD_COUNT_LINES_SQL = "SELECT '(' || word || ',' || CAST(n AS VARCHAR) || ')' AS line FROM (" + WORD_COUNT_SQL + ")"
+
+
+def space_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per single-space token: ``file, line_no, word``."""
+    return tokenize(_lines(spark, data_dir), "line", " ")
+
+
+def word_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts written as ``(word,n)`` text part files and read back as lines.
+
+    The text goes to a fresh folder under the shared checkpoint location; the
+    result is what a downstream reader of that folder sees.
+    """
+    out = fresh_dir(spark, "word-count-text")
+    write_tuple_text(word_count(spark, data_dir), out)
+    return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")

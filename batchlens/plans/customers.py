@@ -32,7 +32,8 @@ from batchlens.operators.quarantine import first_failure
 from batchlens.operators.sketches import DEFAULT_LG_K, quantiles
 from batchlens.functions.dates import utc_month
 from batchlens.sources.lines import read_table
-from batchlens.sources.sinks import write_table
+from batchlens.session import fresh_dir
+from batchlens.sources.sinks import write_delimited_text, write_table
 
 CUSTOMERS = "customer_lines"
 ORDERS = "order_lines"
@@ -555,3 +556,18 @@ def customer_order_totals_by_month_of(orders: DataFrame, customers: DataFrame) -
 def customer_order_totals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and spend per matched customer and arrival month."""
     return customer_order_totals_by_month_of(_orders(spark, data_dir), _customers(spark, data_dir))
+
+
+# DuckDB: enriched orders rendered as tab-separated text lines.
+ENRICHED_ORDER_LINES_SQL = (
+    "SELECT concat_ws(chr(9), CAST(cust_id AS VARCHAR), CAST(order_id AS VARCHAR), amount, name, address, phone) AS line FROM ("
+    + ENRICH_ORDERS_SQL
+    + ")"
+)
+
+
+def enriched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched orders written as tab-separated text part files and read back as lines."""
+    out = fresh_dir(spark, "enriched-orders-text")
+    write_delimited_text(enrich_orders(spark, data_dir), out, "\t")
+    return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")

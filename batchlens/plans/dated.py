@@ -24,6 +24,7 @@ from batchlens.functions.dates import calendar_date, epoch_day, seconds_after_mi
 from batchlens.functions.text import field, path_segment_after, split_on, strip_cr, to_int
 from batchlens.operators.compute import with_columns_once
 from batchlens.operators.ordering import cluster_and_sort, secondary_sort, top_k_per_group
+from batchlens.operators.records import parse_delimited
 from batchlens.operators.quarantine import first_failure, write_with_quarantine
 from batchlens.operators.sketches import quantiles
 from batchlens.sources.lines import read_table
@@ -438,3 +439,26 @@ def station_yearly_temperature_range_of(lines: DataFrame) -> DataFrame:
 def station_yearly_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coldest and warmest day of each station and year by daily mean temperature."""
     return station_yearly_temperature_range_of(_lines(spark, data_dir))
+
+
+# DuckDB: the first four comma fields of every line, the reading as an integer when it is one.
+DATED_FIELDS_SQL = r"""
+WITH l AS (SELECT file, line_no, regexp_replace(line, '\r$', '') AS s FROM dated_readings),
+f AS (
+  SELECT *, CASE WHEN s = '' THEN ['']
+                 WHEN regexp_replace(s, ',+$', '') = '' THEN []::VARCHAR[]
+                 ELSE string_split(regexp_replace(s, ',+$', ''), ',') END AS p
+  FROM l)
+SELECT file, line_no, p[1] AS year, p[2] AS month, p[3] AS day,
+       CASE WHEN regexp_matches(regexp_replace(p[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?[0-9]+$')
+            THEN TRY_CAST(regexp_replace(p[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS INTEGER) END AS reading,
+       len(p)::INTEGER AS n_fields
+FROM f
+"""
+
+
+def dated_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields 0-3 of every dated line picked by position: year, month, day text and integer reading."""
+    spec = {"year": (0, "string"), "month": (1, "string"), "day": (2, "string"), "reading": (3, "int")}
+    parsed = parse_delimited(_lines(spark, data_dir), ",", spec)
+    return parsed.select("file", "line_no", "year", "month", "day", "reading", F.size("fields").cast("int").alias("n_fields"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from batchlens.functions.dates import compact_date
 from batchlens.functions.text import INTEGER_PATTERN, file_stem, strip_cr
 from batchlens.operators.compute import with_columns_once
+from batchlens.operators.records import parse_fixed_width
 from batchlens.operators.quarantine import first_failure, write_with_quarantine
 from batchlens.sources.lines import read_table
 
@@ -141,3 +142,18 @@ def ingest_fixed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_fixed_readings(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Write typed readings and the rejected lines with a reason."""
     write_with_quarantine(parse_fixed_readings(lines), FIXED_COLUMNS, ["file", "byte_offset"], table_path, quarantine_path)
+
+
+# DuckDB: year text and reading cut by offset from every line.
+FIXED_WIDTH_FIELDS_SQL = r"""
+WITH l AS (SELECT file, byte_offset, regexp_replace(line, '\r$', '') AS s FROM fixed_readings)
+SELECT file, byte_offset, substr(s, 1, 4) AS year,
+       CASE WHEN regexp_matches(substr(s, 9), '^[+-]?[0-9]+$') THEN TRY_CAST(substr(s, 9) AS INTEGER) END AS reading
+FROM l
+"""
+
+
+def fixed_width_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year (characters 0-3) and reading (character 8 to the end) of every fixed-width line."""
+    spec = {"year": (0, 4, "string"), "reading": (8, None, "int")}
+    return parse_fixed_width(_lines(spark, data_dir), spec).select("file", "byte_offset", "year", "reading")

@@ -307,3 +307,52 @@ def rainfall_quantiles_of(lines: DataFrame) -> DataFrame:
 def rainfall_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of wet-day precipitation per station."""
     return rainfall_quantiles_of(_lines(spark, data_dir))
+
+
+_PADDED_SQL = r"""
+WITH h AS (SELECT file, line_no, replace(regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '  ', ' ') AS s FROM rain_lines),
+f AS (
+  SELECT file, line_no, CASE WHEN s = '' THEN ['']
+              WHEN regexp_replace(s, ' +$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(s, ' +$', ''), ' ') END AS p
+  FROM h)
+"""
+
+# DuckDB: field count, year, amount and flag text of every line under the legacy rule.
+SPACE_PADDED_FIELDS_SQL = _PADDED_SQL + """
+SELECT file, line_no, len(p)::INTEGER AS n_fields, p[2] AS year, p[12] AS amount, p[14] AS flag FROM f
+"""
+
+# DuckDB: lines with exactly 15 legacy fields.
+FIFTEEN_FIELD_RECORDS_SQL = _PADDED_SQL + """
+SELECT file, line_no, p[2] AS year, p[12] AS amount, p[14] AS flag FROM f WHERE len(p) = 15
+"""
+
+# DuckDB: 15-field lines whose flag is not 9 and amount not 999.9 (as text).
+SENTINEL_FREE_RECORDS_SQL = _PADDED_SQL + """
+SELECT file, line_no, p[2] AS year, p[12] AS amount, p[14] AS flag FROM f
+WHERE len(p) = 15 AND p[14] <> '9' AND p[12] <> '999.9'
+"""
+
+
+def _padded(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = F.col("fields")
+    return parse_space_padded(_lines(spark, data_dir).select("file", "line_no", "line")).select(
+        "file", "line_no", "fields", field(f, 1).alias("year"), field(f, 11).alias("amount"), field(f, 13).alias("flag")
+    )
+
+
+def space_padded_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rain line split under the legacy rule: field count, year, amount and flag text."""
+    return _padded(spark, data_dir).select("file", "line_no", F.size("fields").cast("int").alias("n_fields"), "year", "amount", "flag")
+
+
+def fifteen_field_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with exactly 15 legacy fields."""
+    return filter_field_count(_padded(spark, data_dir), exactly=15).drop("fields")
+
+
+def sentinel_free_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """15-field lines without the unusable flag or the missing-amount text."""
+    records = filter_field_count(_padded(spark, data_dir), exactly=15).drop("fields")
+    return filter_sentinels(records, {"flag": [UNUSABLE_FLAG], "amount": [MISSING_AMOUNT]})

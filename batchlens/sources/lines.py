@@ -29,16 +29,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
-def scan_text_lines(spark: SparkSession, path: str, position: str = "line_no") -> DataFrame:
+def scan_text_lines(spark: SparkSession, path: str, position: str = "line_no", line_sep: str | None = None) -> DataFrame:
     """One row per line of every text file under ``path`` (file or directory).
 
     Large files stay splittable. ``position`` orders the lines of a file: the
     split's start offset, then the row's index within its task (the low 33
     bits of ``monotonically_increasing_id``), combined as a ``decimal(38,0)``
     so neither part can overflow. It is monotone within a file but not
-    contiguous.
+    contiguous. ``line_sep`` fixes the line separator (by default any of
+    ``\\n``, ``\\r\\n`` and ``\\r`` ends a line).
     """
-    df = spark.read.option("recursiveFileLookup", "true").text(path)
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
+    df = reader.text(path)
     row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     pos = F.col("_metadata.file_block_start").cast("decimal(38,0)") * F.lit(1 << 33) + row_in_task
     return df.select(
