@@ -44,3 +44,25 @@ def test_partitioned_writers_cover_every_line(spark, odd_dir, scratch):
         assert total == (non_empty(lines) if skips_empty else lines.count()), table
         if part:
             assert part in typed.columns
+
+
+def test_clustered_readings_put_each_month_in_one_sorted_file(spark, sf001, scratch):
+    import glob
+
+    from batchlens.plans import dated
+
+    lines = read_table(spark, sf001, dated.TABLE)
+    dated.write_clustered_readings(dated.cluster_and_sort_readings_of(lines, num_partitions=4), f"{scratch}/clustered")
+    seen = {}
+    total = 0
+    for path in glob.glob(f"{scratch}/clustered/part-*"):
+        rows = [line.rstrip("\n").split("\t") for line in open(path, encoding="utf-8")]
+        total += len(rows)
+        blocks = [r[0] for i, r in enumerate(rows) if i == 0 or rows[i - 1][0] != r[0]]
+        assert len(blocks) == len(set(blocks))
+        for month in blocks:
+            assert month not in seen, "a month is split across files"
+            seen[month] = path
+            readings = [int(r[2]) for r in rows if r[0] == month]
+            assert readings == sorted(readings, reverse=True)
+    assert total == dated.cluster_and_sort_readings_of(lines).count()
