@@ -22,6 +22,8 @@ from batchlens.operators.quarantine import first_failure, write_with_quarantine
 from batchlens.sources.lines import read_table
 
 TABLE = "connection_lines"
+# A connection record has 42 fields; fields 0 and 4-40 (38 of them) are the
+# numeric features.
 N_FIELDS = 42
 N_FEATURES = 38
 

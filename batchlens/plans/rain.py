@@ -29,6 +29,8 @@ from batchlens.operators.sketches import quantiles
 from batchlens.sources.lines import read_table
 
 TABLE = "rain_lines"
+# Sentinel texts of the daily records: an amount of 999.9 means missing and a
+# flag of 9 marks an unusable day.
 MISSING_AMOUNT = "999.9"
 UNUSABLE_FLAG = "9"
 

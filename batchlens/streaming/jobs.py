@@ -39,6 +39,7 @@ __all__ = [
     "yearly_birth_totals_stream",
 ]
 
+# How far behind the latest arrival an order line may land and still count.
 LATE_ORDER_LIMIT = "20 days"
 
 
