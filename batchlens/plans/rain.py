@@ -358,3 +358,35 @@ def sentinel_free_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-field lines without the unusable flag or the missing-amount text."""
     records = filter_field_count(_padded(spark, data_dir), exactly=15).drop("fields")
     return filter_sentinels(records, {"flag": [UNUSABLE_FLAG], "amount": [MISSING_AMOUNT]})
+
+
+# DuckDB: runs of dates without any valid record between a station's records.
+RAIN_STATION_READING_GAPS_SQL = _RECORDS_SQL + """
+, dd AS (SELECT DISTINCT station, obs_date FROM rv),
+nx AS (SELECT station, obs_date, lead(obs_date) OVER (PARTITION BY station ORDER BY obs_date) AS next_date FROM dd)
+SELECT station, obs_date + 1 AS gap_start, next_date - 1 AS gap_end, (next_date - obs_date - 1)::INTEGER AS days
+FROM nx WHERE next_date > obs_date + 1
+"""
+
+
+def rain_station_reading_gaps_of(lines: DataFrame) -> DataFrame:
+    """Outages: each run of dates with no valid record between two recorded dates of a station.
+
+    Dates are reduced to one row per station and date first, so the window
+    over a station holds at most one row per calendar day.
+    """
+    days = valid_rain_records(lines).select("station", "obs_date").distinct()
+    nxt = F.lead("obs_date").over(Window.partitionBy("station").orderBy("obs_date"))
+    pairs = days.select("station", "obs_date", nxt.alias("next_date"))
+    gaps = pairs.where(F.datediff("next_date", "obs_date") > 1)
+    return gaps.select(
+        "station",
+        F.date_add("obs_date", 1).alias("gap_start"),
+        F.date_sub("next_date", 1).alias("gap_end"),
+        (F.datediff("next_date", "obs_date") - 1).cast("int").alias("days"),
+    )
+
+
+def rain_station_reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rain station, the runs of dates without any valid record, to find outages."""
+    return rain_station_reading_gaps_of(_lines(spark, data_dir))
