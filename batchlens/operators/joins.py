@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchlens.session import checkpoint_root
+
 # A dimension is shipped to every task only within both bounds.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
@@ -39,6 +41,7 @@ def lookup_join(
     how: str = "inner",
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
     max_broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES,
+    materialize: bool = True,
 ) -> DataFrame:
     """Many-to-one equi-join of facts to a dimension.
 
@@ -47,7 +50,17 @@ def lookup_join(
     not estimated); a larger dimension falls back to a shuffle join,
     where adaptive execution splits skewed fact keys. ``None`` skips the check
     and leaves the choice to the optimizer.
+
+    With ``materialize`` the dimension is computed once and written to the
+    session's checkpoint folder (shared storage on a cluster) before the
+    check, so the check and the join read that copy instead of computing the
+    dimension twice, and a lost executor does not force a recomputation.
     """
-    if max_broadcast_rows is not None and fits_in_rows(dim, max_broadcast_rows, max_broadcast_bytes):
+    if max_broadcast_rows is None:
+        return fact.join(dim, list(on), how)
+    if materialize:
+        checkpoint_root(dim.sparkSession)
+        dim = dim.checkpoint(eager=True)
+    if fits_in_rows(dim, max_broadcast_rows, max_broadcast_bytes):
         dim = F.broadcast(dim)
     return fact.join(dim, list(on), how)

@@ -14,7 +14,6 @@ and reach the result table as changelog rows per batch; see
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,18 +121,15 @@ def start_enrich_orders(
 ):
     """Join each batch of order lines to the latest customers (a static lookup) and append.
 
-    The lookup is computed once and kept for the life of the query, so each
-    micro-batch joins against it instead of re-reading every customer line.
+    The lookup is computed once and checkpointed by the size-checked join, so
+    each micro-batch joins against that copy instead of re-reading every
+    customer line.
     """
     dim = customers.latest_customers(customer_lines).select("cust_id", "name", "address", "phone")
-    dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
     enriched = lookup_join(customers.parsed_orders(orders), dim, ["cust_id"]).select(
         "cust_id", "order_id", "amount", "name", "address", "phone"
     )
-    query = run_to_table(enriched, table_path, checkpoint_path, output_mode="append", available_now=available_now)
-    if available_now:
-        dim.unpersist()
-    return query
+    return run_to_table(enriched, table_path, checkpoint_path, output_mode="append", available_now=available_now)
 
 
 def enrich_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
