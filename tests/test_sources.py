@@ -62,3 +62,24 @@ def test_word_counts_do_not_depend_on_partitioning(spark, lines, parts):
     assert one == many
     tokens = sum(len(x.rstrip(" ").split(" ")) if x.strip(" ") else (1 if x == "" else 0) for x in lines)
     assert sum(n for _, n in one) == tokens
+
+
+def test_text_positions_follow_line_order_across_splits(spark, scratch):
+    from batchlens.sources.lines import scan_text_lines
+
+    lines = [f"line {i:06d} " + "x" * (i % 37) for i in range(20000)]
+    with open(f"{scratch}/big.txt", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    with open(f"{scratch}/small.txt", "w") as fh:
+        fh.write("a\nb\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        df = scan_text_lines(spark, scratch)
+        assert df.rdd.getNumPartitions() > 3
+        rows = df.orderBy("file", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    big = [r["line"] for r in rows if r["file"].endswith("big.txt")]
+    assert big == lines
+    assert [r["line"] for r in rows if r["file"].endswith("small.txt")] == ["a", "b"]
