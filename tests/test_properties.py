@@ -116,3 +116,44 @@ def test_births_by_sex_match_plain_python(spark, rows):
     got = {(r["year"], r["sex"]): (r["total"], r["names"]) for r in births.yearly_birth_totals_by_sex_of(df.repartition(3)).collect()}
     assert got == {k: (t, len(n)) for k, (t, n) in totals.items()}
     assert {r["year"]: r["total"] for r in births.yearly_birth_totals_of(df).collect()} == loose
+
+
+dated_line = st.builds(
+    lambda y, m, d, r, tail: ",".join([y, m, d, r]) + tail,
+    st.sampled_from(["2019", "2020", "x"]),
+    st.sampled_from(["2", "02", "13", "12"]),
+    st.sampled_from(["28", "29", "30", "7", "07"]),
+    st.sampled_from(["5", "+5", " 3", "NA", "-12", "", "05"]),
+    st.sampled_from(["", ",", "\r", ",extra"]),
+) | st.sampled_from(["", "year,month,day,temp", "2019,3,7"])
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(dated_line, max_size=14))
+def test_monthly_reading_stats_match_plain_python(spark, lines):
+    import datetime
+
+    from batchlens.plans import dated
+
+    df = spark.createDataFrame(
+        [("dated/S1/a.csv", i, l, None) for i, l in enumerate(lines)], "file string, line_no bigint, line string, landed_at timestamp"
+    )
+    groups: dict = {}
+    for line in lines:
+        line = line[:-1] if line.endswith("\r") else line
+        p = jsplit(line, ",")
+        if len(p) != 4 or not all(re.match(r"^[0-9]+$", x) for x in p[:3]):
+            continue
+        try:
+            day = datetime.date(int(p[0]), int(p[1]), int(p[2]))
+        except ValueError:
+            continue
+        reading = trim(p[3])
+        if not INT.match(reading):
+            continue
+        groups.setdefault((day.year, day.month), []).append(int(reading))
+    got = {
+        (r["year"], r["month"]): (r["n"], r["min_reading"], r["max_reading"], round(r["mean_reading"], 9))
+        for r in dated.monthly_reading_stats_of(df.repartition(2)).collect()
+    }
+    assert got == {k: (len(v), min(v), max(v), round(sum(v) / len(v), 9)) for k, v in groups.items()}
