@@ -157,3 +157,41 @@ def test_monthly_reading_stats_match_plain_python(spark, lines):
         for r in dated.monthly_reading_stats_of(df.repartition(2)).collect()
     }
     assert got == {k: (len(v), min(v), max(v), round(sum(v) / len(v), 9)) for k, v in groups.items()}
+
+
+rain_line = st.builds(
+    lambda st_id, d, amt, flag, pad: f"{pad}{st_id} 2000 2 {d} 1 2 3 0 0 0 1 {amt} 0 {flag} 0",
+    st.sampled_from(["7", "8", "x9"]),
+    st.sampled_from(["1", "2", "29", "30"]),
+    st.sampled_from(["0.0", "1.5", "999.9", "  2.0", "NA"]),
+    st.sampled_from(["0", "9"]),
+    st.sampled_from(["", "  ", "\t"]),
+) | st.sampled_from(["", "7 2000 2 1 x", "7 2000 2 3 1 2 3 0 0 0 1 4.0 0 0 0 extra"])
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(rain_line, max_size=12))
+def test_station_yearly_rainfall_matches_plain_python(spark, lines):
+    import datetime
+
+    from batchlens.plans import rain
+
+    df = spark.createDataFrame([("rain/a.dat", i, l) for i, l in enumerate(lines)], "file string, line_no bigint, line string")
+    latest: dict = {}
+    for pos, line in enumerate(lines):
+        p = re.split(r"[ \t]+", trim(line)) if trim(line) else [""]
+        if len(p) != 15 or not re.match(r"^[0-9]+$", p[0]) or not re.match(r"^-?[0-9]+(\.[0-9]+)?$", p[11]):
+            continue
+        try:
+            day = datetime.date(int(p[1]), int(p[2]), int(p[3]))
+        except ValueError:
+            continue
+        amount = float(p[11])
+        latest[(p[0], day)] = (amount, not (amount == 999.9 or p[13] == "9"))
+    expected: dict = {}
+    for (station, day), (amount, usable) in latest.items():
+        if usable:
+            total, days = expected.get((station, day.year), (0.0, 0))
+            expected[(station, day.year)] = (total + amount, days + 1)
+    got = {(r["station"], r["year"]): (round(r["total_mm"], 9), r["days"]) for r in rain.station_yearly_rainfall_of(df.repartition(2)).collect()}
+    assert got == {k: (round(t, 9), d) for k, (t, d) in expected.items()}
