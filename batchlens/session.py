@@ -5,15 +5,16 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set up only when none is configured.
+    """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
 
-    The folder named by ``spark.checkpoint.dir`` is visible to every executor,
-    so it also holds the intermediate tables that cut long lineages. A local
-    folder is created only when the setting is absent, as in tests on one machine.
+    The folder must be visible to every executor, since it also holds the
+    intermediate tables that cut long lineages. Where the setting is absent, a
+    temporary folder is made only if driver and executors share one machine;
+    on a cluster a :class:`RuntimeError` asks for the setting.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,11 +22,29 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not is_single_machine(sc.master):
+            raise RuntimeError(f"spark.checkpoint.dir must name a folder that all executors share (master {sc.master})")
         configured = tempfile.mkdtemp(prefix="batchlens-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
 
+def is_single_machine(master: str) -> bool:
+    """True when tasks run inside the driver process, as with ``local[8]``."""
+    return master == "local" or master.startswith("local[")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    Later passes read the columns they need from the files instead of
+    computing ``df`` again, also after an executor is lost.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/batchlens/{purpose}-{uuid.uuid4().hex}"
