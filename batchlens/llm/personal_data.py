@@ -195,9 +195,13 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: identifiers of each kind, the list of their spans and a digest of the plainly written ones."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     found = personal_data_spans(docs, keep=["doc_id"])
+
+    def is_kind(kind: str):
+        return lambda k: k == kind
+
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS],
+        *[F.size(F.filter(F.col("spans")["kind"], is_kind(k))).cast("long").alias(f"n_{k}") for k in KINDS],
         F.sha2(_joined(F.filter("spans", lambda s: s["plain"])), 256).alias("base_sha256"),
         _joined(F.col("spans")).alias("spans"),
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_SEED = 20240517
+PARTITIONS = 32  # of the records of a fit; more of them use more cores and give another, equally valid, start
 
 
 def _squared_distance(features: Column, centre: list[float]) -> Column:
@@ -32,65 +33,59 @@ def nearest_centre(features: Column, centres: list[list[float]]) -> Column:
 
 def _means_of_nearest(records: DataFrame, features: str, centres: list[list[float]]) -> dict[int, list[float]]:
     dim = len(centres[0])
-    assigned = records.select(nearest_centre(F.col(features), centres)["cluster"].alias("cluster"), F.col(features).alias("f"))
+    assigned = records.select(nearest_centre(F.col(features), centres)["cluster"].alias("cluster"), F.col(features).alias("f"), "copies")
     sums = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(F.col("f")[i]).alias(f"s{i}") for i in range(dim)],
+        F.sum("copies").alias("n"),
+        *[F.sum(F.col("f")[i] * F.col("copies")).alias(f"s{i}") for i in range(dim)],
     )
-    out = {}
-    for row in sums.collect():
-        out[row["cluster"]] = [row[f"s{i}"] / row["n"] for i in range(dim)]
-    return out
+    return {row["cluster"]: [row[f"s{i}"] / row["n"] for i in range(dim)] for row in sums.collect()}
 
 
 def _close(a: list[float], b: list[float], rel: float = 1e-4, abs_tol: float = 1e-9) -> bool:
     return all(abs(x - y) <= max(abs_tol, rel * max(abs(x), abs(y))) for x, y in zip(a, b))
 
 
-def prepare_records(records: DataFrame, features: str = "features") -> DataFrame:
-    """Features plus their vector form, spread over the cluster and cached.
+def prepare_records(records: DataFrame, features: str = "features", partitions: int = PARTITIONS) -> DataFrame:
+    """Distinct feature arrays with their vector form ``v`` and number of ``copies``, cached.
 
-    A fit makes one pass per iteration, so the parsed records are cached.
-    Input that arrives in fewer partitions than the cluster has cores (a small
-    file is one split) is spread first, so every iteration uses all cores.
+    A fit makes one pass per iteration. Each distinct array goes to one of a
+    fixed number of partitions by its content and is sorted there, so a fit
+    sees the same rows in the same places however the input was split.
     """
-    spark = records.sparkSession
-    prepared = records.select(array_to_vector(F.col(features)).alias("v"), F.col(features))
-    cores = spark.sparkContext.defaultParallelism
-    if prepared.rdd.getNumPartitions() < cores:
-        prepared = prepared.repartition(cores)
-    return prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    counted = records.groupBy(F.col(features)).agg(F.count(F.lit(1)).cast("double").alias("copies"))
+    placed = counted.repartition(partitions, features).sortWithinPartitions(features)
+    return placed.select(features, "copies", array_to_vector(F.col(features)).alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_kmeans(
     records: DataFrame,
     features: str = "features",
     k: int = 2,
-    max_iter: int = 20,
     tol: float = 1e-4,
     seed: int = DEFAULT_SEED,
-    polish_rounds: int = 20,
+    settle: bool = True,
 ) -> list[list[float]]:
     """Fit k-means and return the centres sorted lexicographically.
 
-    After the library fit, Lloyd steps are repeated (each one aggregation)
-    until every centre is the mean of the records nearest to it, so the
-    reported centres are a fixed point even when the fit stopped on its
-    iteration limit. Clusters are numbered by the sorted order. ``records``
-    may come from :func:`prepare_records`, which lets several fits share one
-    cached copy.
+    After the library fit, Lloyd steps (each one aggregation) go on until every
+    centre is the mean of the records nearest to it; ``settle=False`` leaves
+    them out. A centre that no record is nearest to stays where it is. Clusters
+    are numbered by the sorted order. ``records`` may come from
+    :func:`prepare_records`, which lets several fits share one cached copy.
+    Fewer than ``k`` distinct records are a :class:`ValueError`.
     """
     owned = "v" not in records.columns
     cached = prepare_records(records, features) if owned else records
     try:
-        model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="v", initMode="k-means||").fit(cached)
+        distinct = cached.count()
+        if distinct < k:
+            raise ValueError(f"{k} clusters need at least {k} different records; there are {distinct}")
+        model = KMeans(k=k, maxIter=20, tol=tol, seed=seed, featuresCol="v", weightCol="copies", initMode="k-means||").fit(cached)
         centres = sorted([list(map(float, c)) for c in model.clusterCenters()])
-        for _ in range(polish_rounds):
+        while settle:
             means = _means_of_nearest(cached, features, centres)
-            updated = sorted(means[i] if i in means else centres[i] for i in range(len(centres)))
-            if len(means) == len(centres) and all(_close(a, b) for a, b in zip(updated, centres)):
-                centres = updated
-                break
+            updated = sorted(means.get(i, centre) for i, centre in enumerate(centres))
+            settle = not all(_close(a, b) for a, b in zip(updated, centres))
             centres = updated
         return centres
     finally:
@@ -98,11 +93,6 @@ def fit_kmeans(
             cached.unpersist()
 
 
-def training_cost(records: DataFrame, features: str, centres: list[list[float]]) -> Column:
-    """Sum of squared distances to the nearest centre, as an aggregate column."""
-    return F.sum(nearest_centre(F.col(features), centres)["sq"])
-
-
 def centres_frame(spark: SparkSession, centres: list[list[float]]) -> DataFrame:
     """Centres as rows of ``cluster, dim, value``."""
     schema = T.StructType(

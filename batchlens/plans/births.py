@@ -4,7 +4,8 @@ Input: ``birth_lines`` (``file, line_no, line``), one line table over files
 named ``.../<region>/yob<year>.txt`` with ``name,sex,count`` records. The year
 is the four characters before the four-character extension; the region is the
 directory after ``names/``. CRLF and LF files are alike once the trailing
-carriage return is removed; empty lines are skipped.
+carriage return is removed; empty lines are skipped. An empty field counts as
+a field, also at the end of a line.
 
 Two line rules exist. The *loose* rule, for yearly totals, reads field 2 of
 any line with at least three fields. The *strict* rule, for every other job,
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batchlens.functions.text import UNSIGNED_PATTERN, field, split_on, strip_cr, to_long, trim_control
+from batchlens.functions.text import UNSIGNED_PATTERN, field, strip_cr, to_long, trim_control
 from batchlens.operators.compute import with_columns_once
 from batchlens.operators.ordering import dense_rank_within, top_k_per_group
 from batchlens.operators.records import key_from_filename
@@ -34,8 +35,7 @@ WITH l AS (
          regexp_extract(file, '(^|/)names/([^/]+)', 2) AS region
   FROM birth_lines),
 f AS (
-  SELECT *, CASE WHEN regexp_replace(s, ',+$', '') = '' THEN []::VARCHAR[]
-                 ELSE string_split(regexp_replace(s, ',+$', ''), ',') END AS p
+  SELECT *, string_split(s, ',') AS p
   FROM l WHERE s <> ''),
 v AS (
   SELECT file, line_no, region, CAST(year_text AS INTEGER) AS year, p[1] AS name,
@@ -112,7 +112,7 @@ def birth_fields(lines: DataFrame) -> DataFrame:
     parsed = with_columns_once(
         text,
         {
-            "fields": split_on(F.col("line"), ","),
+            "fields": F.split("line", ","),
             "year_text": year_of_file(F.col("file")),
             "region": F.regexp_extract(F.col("file"), "(?:^|/)names/([^/]+)", 1),
         },

@@ -204,7 +204,7 @@ def standardized(records: DataFrame) -> DataFrame:
 
 def fitted_centres(lines: DataFrame, k: int = 2, seed: int = DEFAULT_SEED) -> list[list[float]]:
     """Centres of k-means over the valid, unscaled records (sorted, numbered 0..k-1)."""
-    return fit_kmeans(valid_connections(lines).select("features"), "features", k=k, max_iter=20, tol=1e-4, seed=seed)
+    return fit_kmeans(valid_connections(lines).select("features"), "features", k=k, seed=seed)
 
 
 def cluster_connections_of(spark: SparkSession, lines: DataFrame, k: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -220,7 +220,7 @@ def cluster_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_kmeans_centers_of(spark: SparkSession, lines: DataFrame, k: int = 2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Centres of k-means on standardized features, in standardized units."""
     records = standardized(valid_connections(lines).select("features"))
-    return centres_frame(spark, fit_kmeans(records, "features", k=k, max_iter=20, tol=1e-4, seed=seed))
+    return centres_frame(spark, fit_kmeans(records, "features", k=k, seed=seed))
 
 
 def normalized_kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,9 +269,10 @@ def kmeans_cost_by_k_of(spark: SparkSession, lines: DataFrame, ks: tuple[int, ..
     rows = []
     try:
         for k in ks:
-            centres = fit_kmeans(records, "features", k=k, max_iter=20, tol=1e-4, seed=seed, polish_rounds=0)
+            centres = fit_kmeans(records, "features", k=k, seed=seed, settle=False)
             near = nearest_centre(F.col("features"), centres)
-            agg = records.agg(F.sum(near["sq"]).alias("cost"), F.avg(F.sqrt(near["sq"])).alias("mean_distance")).first()
+            distance = F.sum(F.sqrt(near["sq"]) * F.col("copies")) / F.sum("copies")
+            agg = records.agg(F.sum(near["sq"] * F.col("copies")).alias("cost"), distance.alias("mean_distance")).first()
             rows.append((k, float(agg["cost"]), float(agg["mean_distance"])))
     finally:
         records.unpersist()

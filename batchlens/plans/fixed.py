@@ -2,7 +2,7 @@
 
 Input: ``fixed_readings`` (``file, byte_offset, line``) with lines of
 ``yyyyMMdd`` followed by a signed integer reading that runs to the end of the
-line (``2000010115`` is 15, ``20010101-5`` is -5). A line is valid when it is
+line (``1987030431`` is 31, ``19900214-3`` is -3). A line is valid when it is
 at least nine characters long and its reading is an optionally signed decimal
 integer; per-station jobs also need a real date. The station is the file name
 without directory and extension.

@@ -13,20 +13,19 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.text import java_split
 
+SMALL_TABLE_SPLITS = 8
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``data_dir``.
 
-    A small table may arrive as fewer splits than the cluster has cores (a
-    Parquet file splits only at row groups); it is then spread round-robin so
-    the text parsing that follows uses every core. Large inputs already have
-    enough splits and are read as they are.
+    A Parquet file splits only at row groups, so a small table may arrive as
+    fewer than ``SMALL_TABLE_SPLITS`` splits. It is then spread over so many
+    partitions that the text parsing that follows uses more cores. Larger
+    tables are read as they are, on a cluster of any size.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return df.repartition(SMALL_TABLE_SPLITS) if df.rdd.getNumPartitions() < SMALL_TABLE_SPLITS else df
 
 
 def scan_text_lines(spark: SparkSession, path: str, position: str = "line_no", line_sep: str | None = None) -> DataFrame:

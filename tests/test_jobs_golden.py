@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from batchlens.plans import births, connections, corpus, customers, dated, fixed, rain, streets
 from batchlens.sources.lines import read_lines
 
-# Eighteen tokens: a four times, aa and b three times, d and g twice, the rest once.
-TOPK_LINE = "a b a aa b d g a aa bb e f b aa g h d a"
+# Oak five times, elm and fir three times, ash and yew twice, the rest once.
+TOPK_LINE = "oak elm oak yew fir oak larch elm ash oak fir box yew elm fir oak ash"
 
 
 def test_word_count_keeps_empty_words_and_orders_by_count(spark):
@@ -24,8 +24,8 @@ def test_top_k_tie_rules(spark):
     lines = lines_frame(spark, [TOPK_LINE])
     desc = [r["word"] for r in corpus.top_k_words_of(lines, 4, word_descending=True).collect()]
     asc = [r["word"] for r in corpus.top_k_words_of(lines, 4, word_descending=False).collect()]
-    assert desc == ["a", "b", "aa", "g"]
-    assert asc == ["a", "aa", "b", "d"]
+    assert desc == ["oak", "fir", "elm", "yew"]
+    assert asc == ["oak", "elm", "fir", "ash"]
 
 
 def test_top_k_is_a_prefix_of_the_full_order_and_plans_a_bounded_sort(spark):
@@ -57,14 +57,14 @@ def test_yearly_totals_from_whole_files_accept_crlf_lf_and_large_sums(spark, scr
 def test_birth_rules(spark):
     lines = lines_frame(
         spark,
-        ["Avenna,F,1,234", "Bo,f,3\r", "name,sex,count", "Cy,M,n/a", "Di,M,", ",F,2", "Bo,F,4"],
+        ["Avenna,F,1,234", "Bo,f,3\r", "name,sex,count", "Cy,M,n/a", "Di,M,", ",F,2", "Bo,F,4", "Bo,F,8,"],
         file="names/R1/yob2001.txt",
     )
-    assert births.yearly_birth_totals_of(lines).collect()[0]["total"] == 1 + 3 + 2 + 4
+    assert births.yearly_birth_totals_of(lines).collect()[0]["total"] == 1 + 3 + 2 + 4 + 8
     typed = {(r["name"], r["sex"], r["count"]) for r in births.ingest_birth_records_of(lines).collect()}
     assert typed == {("Bo", "F", 3), ("Bo", "F", 4)}
     reasons = {r["line"]: r["reason"] for r in births.parse_births(lines).where("reason is not null").collect()}
-    assert reasons == {"Avenna,F,1,234": "fields", "name,sex,count": "sex", "Cy,M,n/a": "count", "Di,M,": "fields", ",F,2": "fields"}
+    assert reasons == {"Avenna,F,1,234": "fields", "name,sex,count": "sex", "Cy,M,n/a": "count", "Di,M,": "count", ",F,2": "fields", "Bo,F,8,": "fields"}
 
 
 def test_name_year_over_year_needs_the_previous_calendar_year(spark):
@@ -111,10 +111,10 @@ def test_later_record_for_a_date_wins_even_when_unusable(spark):
 
 def test_yearly_max_handles_negative_years_and_bad_lines(spark):
     lines = lines_frame(
-        spark, ["2000010115", "2000010223", "2000010399", "2000010412", "2000010522", "20010101-5", "20010102-12", "20020101", "20030101NA"]
+        spark, ["1987030431", "1987061208", "1987092047", "19900214-3", "19900215-17", "19910101", "19920101NA"]
     ).withColumnRenamed("line_no", "byte_offset")
     rows = [tuple(r) for r in fixed.yearly_max_temperature_of(lines).collect()]
-    assert rows == [("2000", 99), ("2001", -5)]
+    assert rows == [("1987", 47), ("1990", -3)]
 
 
 def test_monthly_reading_orders(spark):

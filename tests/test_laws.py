@@ -10,6 +10,7 @@ import pytest
 from helpers import duck
 from pyspark.sql import functions as F
 
+from batchlens.operators.clustering import fit_kmeans
 from batchlens.plans import births, connections, corpus, customers, dated, rain
 from batchlens.sources.lines import read_table
 
@@ -171,3 +172,15 @@ def test_totals_by_sex_never_exceed_yearly_totals(spark, sf001):
 def test_first_last_year_law(spark, sf001):
     rows = births.name_first_last_year(spark, sf001).collect()
     assert all(r["years"] <= r["last_year"] - r["first_year"] + 1 for r in rows)
+
+
+def test_centres_do_not_depend_on_how_the_input_is_split(spark, sf001):
+    records = connections.valid_connections(read_table(spark, sf001, connections.TABLE)).select("features")
+    first, *others = [np.array(fit_kmeans(records.repartition(n), k=3)) for n in (4, 7, 8)]
+    assert all(np.allclose(first, other, rtol=1e-9) for other in others)
+
+
+def test_more_clusters_than_different_records_are_refused(spark):
+    same = spark.createDataFrame([([1.0, 2.0],)] * 5, "features array<double>")
+    with pytest.raises(ValueError, match="different records"):
+        fit_kmeans(same, k=2)

@@ -104,7 +104,7 @@ def test_births_by_sex_match_plain_python(spark, rows):
         line = line[:-1] if line.endswith("\r") else line
         if line == "":
             continue
-        p = jsplit(line, ",")
+        p = line.split(",")
         year = f[-8:-4]
         if len(p) >= 3 and to_long(p[2]) is not None:
             loose[year] = loose.get(year, 0) + to_long(p[2])

@@ -27,8 +27,8 @@ def test_parse_delimited_picks_and_types_fields(spark):
 
 
 def test_parse_fixed_width(spark):
-    df = parse_fixed_width(lines_frame(spark, ["2000010115", "20010101-5", "20020101"]), {"year": (0, 4, "string"), "reading": (8, None, "int")})
-    assert [(r["year"], r["reading"]) for r in df.orderBy("line_no").collect()] == [("2000", 15), ("2001", -5), ("2002", None)]
+    df = parse_fixed_width(lines_frame(spark, ["1987030431", "19900214-3", "19910101"]), {"year": (0, 4, "string"), "reading": (8, None, "int")})
+    assert [(r["year"], r["reading"]) for r in df.orderBy("line_no").collect()] == [("1987", 31), ("1990", -3), ("1991", None)]
 
 
 def test_space_padded_fields_and_filters(spark):
