@@ -232,7 +232,7 @@ def start_monthly_max(lines: DataFrame, table_path: str, late_path: str, checkpo
     A line is on time when it arrived within 31 days of its date's midnight UTC.
     """
     valid = dated.parse_dated_readings(lines).where(F.col("reason").isNull())
-    deadline = F.timestamp_seconds(F.unix_date("obs_date").cast("bigint") * F.lit(86400)) + F.expr("INTERVAL 31 DAYS")
+    deadline = F.timestamp_seconds((F.unix_date("obs_date").cast("bigint") + 31) * F.lit(86400))
     on_time = F.col("landed_at").isNotNull() & (F.col("landed_at") < deadline)
     monthly = (
         valid.where(on_time)
