@@ -257,8 +257,8 @@ def exact_amount(amount_col) -> F.Column:
 
 
 def cents(amount_col, precision: int = 18) -> F.Column:
-    """A numeric amount rounded half up to two places."""
-    return F.round(exact_amount(amount_col), 2).cast(f"decimal({precision},2)")
+    """A numeric amount rounded half up to two places; null if it has more digits than ``precision``."""
+    return F.round(exact_amount(amount_col), 2).try_cast(f"decimal({precision},2)")
 
 
 def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,7 +439,7 @@ def classify_orders(orders: DataFrame) -> DataFrame:
     matched back on the unique ``(file, line_no)`` position.
     """
     parsed = parse_orders(orders).withColumn(
-        "reason", F.coalesce(F.col("reason"), F.when(~F.col("numeric"), F.lit("amount")))
+        "reason", F.coalesce(F.col("reason"), F.when(cents(F.col("amount")).isNull(), F.lit("amount")))
     )
     valid = parsed.where(F.col("reason").isNull())
     kept = earliest_by(valid, ["order_id"], ["file", "line_no"], ["file", "line_no"]).select(
@@ -466,7 +466,7 @@ def classify_orders(orders: DataFrame) -> DataFrame:
 
 def ingest_orders_of(orders: DataFrame) -> DataFrame:
     """The typed, de-duplicated orders table: the earliest valid line per order id."""
-    valid = parsed_orders(orders).where("numeric").withColumn("amount", cents(F.col("amount")))
+    valid = parsed_orders(orders).withColumn("amount", cents(F.col("amount"))).where("amount is not null")
     return earliest_by(valid, ["order_id"], ["file", "line_no"], ["file", "line_no", "cust_id", "amount", "landed_at"]).select(
         *ORDER_COLUMNS
     )

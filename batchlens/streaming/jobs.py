@@ -185,7 +185,7 @@ def start_ingest_orders(
     later copy in another batch never replaces it.
     """
     parsed = customers.parse_orders(orders).withColumn(
-        "reason", F.coalesce(F.col("reason"), F.when(~F.col("numeric"), F.lit("amount")))
+        "reason", F.coalesce(F.col("reason"), F.when(customers.cents(F.col("amount")).isNull(), F.lit("amount")))
     )
     valid = parsed.where(F.col("reason").isNull()).withColumn("amount", customers.cents(F.col("amount")))
     position = F.struct("file", "line_no")

@@ -191,3 +191,10 @@ def test_kmeans_recovers_planted_centres(spark):
     assert [round(c[0], 6) for c in centres] == [1.0, 101.0]
     mix = {(r["cluster"], r["label"]): r["n"] for r in connections.cluster_label_mix_of(lines, centres).collect()}
     assert mix == {(0, "ok."): 2, (1, "ok."): 1, (1, "bad."): 1}
+
+
+def test_an_amount_with_too_many_digits_is_quarantined(spark):
+    orders = orders_frame(spark, ["1\t5\t12.345", f"2\t5\t{'9' * 20}", "3\t5\tN/A"])
+    outcome = {r["line_no"]: (r["outcome"], r["reason"]) for r in customers.classify_orders(orders).collect()}
+    assert outcome == {0: ("kept", None), 1: ("quarantine", "amount"), 2: ("quarantine", "amount")}
+    assert [str(r["amount"]) for r in customers.ingest_orders_of(orders).collect()] == ["12.35"]
