@@ -25,10 +25,9 @@ def _row_bytes(df: DataFrame) -> F.Column:
 def fits_in_rows(df: DataFrame, max_rows: int, max_bytes: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (and ``max_bytes`` of values).
 
-    Only the first ``max_rows + 1`` rows are counted, so an oversized input is
-    rejected without being measured in full.
+    Rows and bytes are summed where they lie, in one aggregation.
     """
-    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    probe = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
     if probe["n"] > max_rows:
         return False
     return max_bytes is None or (probe["b"] or 0) <= max_bytes

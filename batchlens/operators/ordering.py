@@ -52,12 +52,17 @@ def secondary_sort(
 ) -> DataFrame:
     """Per key, the list of its values ordered by the value column's type.
 
-    Integers sort as numbers and strings by code point. Duplicates are kept.
-    The list lives in one row, so use :func:`cluster_and_sort` for groups too
-    large for a single task's memory.
+    Integers sort as numbers and strings by code point. Duplicates are kept:
+    equal values are counted first, so only distinct ones are gathered and
+    sorted, and each is then repeated. The list lives in one row, so use
+    :func:`cluster_and_sort` for groups too large for a single task's memory.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(*keys).agg(F.sort_array(F.collect_list(v), asc=not descending).alias(items))
+    counted = df.select(*keys, v.alias("_value")).groupBy(*keys, "_value").agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    entry = F.when(F.col("_value").isNotNull(), F.struct("_value", "_copies"))
+    gathered = counted.groupBy(*keys).agg(F.sort_array(F.collect_list(entry), asc=not descending).alias("_entries"))
+    repeated = F.transform("_entries", lambda e: F.array_repeat(e["_value"], e["_copies"]))
+    return gathered.select(*keys, F.flatten(repeated).alias(items))
 
 
 def cluster_and_sort(

@@ -22,7 +22,7 @@ from batchlens.functions.text import UNSIGNED_PATTERN, field, strip_cr, to_long,
 from batchlens.operators.compute import with_columns_once
 from batchlens.operators.ordering import dense_rank_within, top_k_per_group
 from batchlens.operators.records import key_from_filename
-from batchlens.operators.quarantine import first_failure, write_with_quarantine
+from batchlens.operators.quarantine import first_failure, ingested, write_with_quarantine
 from batchlens.operators.sketches import distinct_estimate_per_group
 from batchlens.sources.lines import read_table
 
@@ -268,8 +268,9 @@ def ingest_birth_records_of(lines: DataFrame) -> DataFrame:
 
 
 def ingest_birth_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse name-file lines into a typed births table."""
-    return ingest_birth_records_of(_lines(spark, data_dir))
+    """Write name-file lines into a typed births table and a quarantine; returns the table."""
+    lines = _lines(spark, data_dir)
+    return ingested(lines, write_birth_records, ingest_birth_records_of(lines))
 
 
 def write_birth_records(lines: DataFrame, table_path: str, quarantine_path: str) -> None:

@@ -18,7 +18,7 @@ from batchlens.functions.text import NUMBER_PATTERN, field, split_on, strip_cr
 from batchlens.operators.clustering import DEFAULT_SEED, centres_frame, fit_kmeans, nearest_centre, prepare_records
 from batchlens.operators.compute import with_columns_once
 from batchlens.operators.records import labeled_features, parse_delimited
-from batchlens.operators.quarantine import first_failure, write_with_quarantine
+from batchlens.operators.quarantine import first_failure, ingested, write_with_quarantine
 from batchlens.sources.lines import read_table
 
 TABLE = "connection_lines"
@@ -173,8 +173,9 @@ def ingest_connections_of(lines: DataFrame) -> DataFrame:
 
 
 def ingest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse connection lines into labelled feature vectors."""
-    return ingest_connections_of(_lines(spark, data_dir))
+    """Write connection lines as labelled feature vectors, with a quarantine; returns the vectors."""
+    lines = _lines(spark, data_dir)
+    return ingested(lines, write_connections, ingest_connections_of(lines))
 
 
 def write_connections(lines: DataFrame, table_path: str, quarantine_path: str) -> None:

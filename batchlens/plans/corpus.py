@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import non_empty, space_tokens, strip_cr, whitespace_tokens
-from batchlens.operators.ordering import top_k, top_k_per_group
+from batchlens.operators.ordering import sort_by_measure, top_k, top_k_per_group
 from batchlens.operators.sketches import distinct_estimate_per_group
 from batchlens.operators.records import tokenize
 from batchlens.session import fresh_dir
@@ -109,7 +109,7 @@ def count_words(words: DataFrame) -> DataFrame:
 
 def word_count_of(lines: DataFrame) -> DataFrame:
     """Single-space token counts, most frequent first, then word ascending."""
-    return count_words(space_words(lines)).orderBy(F.col("n").desc(), F.col("word").asc())
+    return sort_by_measure(count_words(space_words(lines)), "n", ["word"])
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

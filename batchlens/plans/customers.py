@@ -19,7 +19,6 @@ side of a join is broadcast only after its size is checked.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +27,11 @@ from batchlens.operators.compute import with_columns_once
 from batchlens.operators.joins import lookup_join
 from batchlens.operators.latest import earliest_by, latest_by
 from batchlens.operators.ordering import previous_in_key, row_number_in_key
-from batchlens.operators.quarantine import first_failure
+from batchlens.operators.quarantine import first_failure, ingested, rejected_rows
 from batchlens.operators.sketches import DEFAULT_LG_K, quantiles
 from batchlens.functions.dates import utc_month
 from batchlens.sources.lines import read_table
-from batchlens.session import fresh_dir
+from batchlens.session import fresh_dir, stored
 from batchlens.sources.sinks import write_delimited_text, write_table
 
 CUSTOMERS = "customer_lines"
@@ -315,19 +314,15 @@ def ingest_customers_of(customers: DataFrame) -> DataFrame:
 
 
 def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse customer lines into a typed table of all versions."""
-    return ingest_customers_of(_customers(spark, data_dir))
+    """Write customer lines into a typed table of all versions and a quarantine; returns the table."""
+    lines = _customers(spark, data_dir)
+    return ingested(lines, write_customers, ingest_customers_of(lines))
 
 
 def write_customers(customers: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Write all customer versions and the rejected non-empty lines with a reason."""
-    parsed = parse_customers(customers).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = parsed.where(F.col("reason").isNull()).select("file", "line_no", "cust_id", "name", "address", "phone")
-        write_table(row_number_in_key(valid, ["cust_id"], ["file", "line_no"], out="version"), table_path)
-        write_table(parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason"), quarantine_path)
-    finally:
-        parsed.unpersist()
+    write_table(ingest_customers_of(customers), table_path)
+    write_table(rejected_rows(parse_customers(customers), ["file", "line_no"]), quarantine_path)
 
 
 def customer_history_of(customers: DataFrame) -> DataFrame:
@@ -473,22 +468,20 @@ def ingest_orders_of(orders: DataFrame) -> DataFrame:
 
 
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse order lines into a typed, de-duplicated orders table."""
-    return ingest_orders_of(_orders(spark, data_dir))
+    """Write order lines into orders, duplicates and quarantine tables; returns the orders."""
+    lines = _orders(spark, data_dir)
+    return ingested(lines, write_orders, ingest_orders_of(lines), ["orders", "duplicates", "quarantine"])
 
 
 def write_orders(orders: DataFrame, table_path: str, duplicates_path: str, quarantine_path: str) -> None:
-    """Write kept orders, later copies of an order id and quarantined lines; reruns replace."""
-    classified = classify_orders(orders).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(classified.where(F.col("outcome") == "kept").select(*ORDER_COLUMNS), table_path)
-        write_table(classified.where(F.col("outcome") == "duplicate").select(*ORDER_COLUMNS), duplicates_path)
-        write_table(
-            classified.where(F.col("outcome") == "quarantine").select("file", "line_no", "line", "reason"),
-            quarantine_path,
-        )
-    finally:
-        classified.unpersist()
+    """Write kept orders, later copies of an order id and quarantined lines; reruns replace.
+
+    The outcome of each line needs a join, so it is found once and stored in the shared folder.
+    """
+    classified = stored(classify_orders(orders), "classified-orders")
+    write_table(classified.where(F.col("outcome") == "kept").select(*ORDER_COLUMNS), table_path)
+    write_table(classified.where(F.col("outcome") == "duplicate").select(*ORDER_COLUMNS), duplicates_path)
+    write_table(rejected_rows(classified, ["file", "line_no"]), quarantine_path)
 
 
 def distinct_customers_approx_of(orders: DataFrame) -> DataFrame:

@@ -25,8 +25,9 @@ from batchlens.functions.text import field, path_segment_after, split_on, strip_
 from batchlens.operators.compute import with_columns_once
 from batchlens.operators.ordering import cluster_and_sort, secondary_sort, top_k_per_group
 from batchlens.operators.records import parse_delimited
-from batchlens.operators.quarantine import first_failure, write_with_quarantine
+from batchlens.operators.quarantine import first_failure, ingested, write_with_quarantine
 from batchlens.operators.sketches import quantiles
+from batchlens.session import stored
 from batchlens.sources.lines import read_table
 from batchlens.sources.sinks import write_delimited_text
 
@@ -206,8 +207,8 @@ def cluster_and_sort_readings_of(lines: DataFrame, num_partitions: int | None =
 
 
 def cluster_and_sort_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated readings with each year-month's rows together, sorted by reading."""
-    return cluster_and_sort_readings_of(_lines(spark, data_dir))
+    """Dated readings written with each year-month's rows together in one file, sorted by reading."""
+    return stored(cluster_and_sort_readings_of(_lines(spark, data_dir)), "clustered-readings")
 
 
 def write_clustered_readings(clustered: DataFrame, path: str) -> None:
@@ -289,8 +290,9 @@ def ingest_dated_readings_of(lines: DataFrame) -> DataFrame:
 
 
 def ingest_dated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse dated readings into a typed table with arrival times."""
-    return ingest_dated_readings_of(_lines(spark, data_dir))
+    """Write dated readings into a typed table with arrival times and a quarantine; returns the table."""
+    lines = _lines(spark, data_dir)
+    return ingested(lines, write_dated_readings, ingest_dated_readings_of(lines))
 
 
 def write_dated_readings(lines: DataFrame, table_path: str, quarantine_path: str) -> None:

@@ -17,7 +17,7 @@ from batchlens.functions.dates import compact_date
 from batchlens.functions.text import INTEGER_PATTERN, file_stem, strip_cr
 from batchlens.operators.compute import with_columns_once
 from batchlens.operators.records import parse_fixed_width
-from batchlens.operators.quarantine import first_failure, write_with_quarantine
+from batchlens.operators.quarantine import first_failure, ingested, write_with_quarantine
 from batchlens.sources.lines import read_table
 
 TABLE = "fixed_readings"
@@ -135,8 +135,9 @@ def ingest_fixed_readings_of(lines: DataFrame) -> DataFrame:
 
 
 def ingest_fixed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse fixed-width readings into a typed table."""
-    return ingest_fixed_readings_of(_lines(spark, data_dir))
+    """Write fixed-width readings into a typed table and a quarantine; returns the table."""
+    lines = _lines(spark, data_dir)
+    return ingested(lines, write_fixed_readings, ingest_fixed_readings_of(lines))
 
 
 def write_fixed_readings(lines: DataFrame, table_path: str, quarantine_path: str) -> None:

@@ -24,7 +24,7 @@ from batchlens.operators.compute import with_columns_once
 from batchlens.operators.latest import latest_by
 from batchlens.operators.ordering import top_k_per_group
 from batchlens.operators.records import filter_field_count, filter_sentinels, parse_space_padded
-from batchlens.operators.quarantine import first_failure, write_with_quarantine
+from batchlens.operators.quarantine import first_failure, ingested, write_with_quarantine
 from batchlens.operators.sketches import quantiles
 from batchlens.sources.lines import read_table
 
@@ -210,8 +210,9 @@ def ingest_rain_records_of(lines: DataFrame) -> DataFrame:
 
 
 def ingest_rain_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse daily station records into a typed table."""
-    return ingest_rain_records_of(_lines(spark, data_dir))
+    """Write daily station records into a typed table and a quarantine; returns the table."""
+    lines = _lines(spark, data_dir)
+    return ingested(lines, write_rain_records, ingest_rain_records_of(lines))
 
 
 def write_rain_records(lines: DataFrame, table_path: str, quarantine_path: str) -> None:

@@ -28,8 +28,12 @@ def write_delimited_text(df: DataFrame, path: str, sep: str = "\t") -> None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a Parquet table, replacing whatever an earlier run left there."""
-    writer = df.write.mode("overwrite")
+    """Write a Parquet table, replacing whatever an earlier run left there.
+
+    Rows are brought together by the partition columns first, so that not every
+    task writes a file for each value; adaptive execution splits large values.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)

@@ -53,7 +53,7 @@ def _locations(spark: SparkSession, name: str) -> tuple[str, str]:
 def start_word_count(lines: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True):
     """Running single-space token counts."""
     counts = corpus.count_words(corpus.space_words(lines))
-    return run_to_table(counts, table_path, checkpoint_path, available_now=available_now)
+    return run_to_table(counts, table_path, checkpoint_path, available_now=available_now, keys=["word"])
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_yearly_birth_totals(lines: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True):
     """Running yearly totals of field 2 counts."""
     totals = births.yearly_birth_totals_of(lines)
-    return run_to_table(totals, table_path, checkpoint_path, available_now=available_now)
+    return run_to_table(totals, table_path, checkpoint_path, available_now=available_now, keys=["year"])
 
 
 def yearly_birth_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def yearly_birth_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_label_distribution(lines: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True):
     """Running record counts per label."""
-    return run_to_table(connections.label_distribution_of(lines), table_path, checkpoint_path, available_now=available_now)
+    labels = connections.label_distribution_of(lines)
+    return run_to_table(labels, table_path, checkpoint_path, available_now=available_now, keys=["label"])
 
 
 def label_distribution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def start_annualized_rainfall(lines: DataFrame, table_path: str, checkpoint_path
     sums = rain.clean_legacy_records(lines).groupBy("year").agg(
         F.sum("amount").alias("amount_sum"), F.count(F.lit(1)).alias("records")
     )
-    return run_to_table(sums, table_path, checkpoint_path, available_now=available_now)
+    return run_to_table(sums, table_path, checkpoint_path, available_now=available_now, keys=["year"])
 
 
 def annualized_rainfall_stream(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
@@ -159,7 +160,7 @@ def start_hourly_order_counts(orders: DataFrame, table_path: str, checkpoint_pat
         )
         .select(F.col("window.start").alias("window_start"), "lines", "orders", "amount_sum")
     )
-    return run_to_table(hourly, table_path, checkpoint_path, available_now=available_now)
+    return run_to_table(hourly, table_path, checkpoint_path, available_now=available_now, keys=["window_start"])
 
 
 def hourly_order_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +193,7 @@ def start_ingest_orders(
     kept = valid.groupBy("order_id").agg(F.min_by(F.struct("file", "line_no", "cust_id", "amount", "landed_at"), position).alias("k"))
     kept = kept.select("order_id", "k.file", "k.line_no", "k.cust_id", "k.amount", "k.landed_at")
     rejects = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
-    q1 = run_to_table(kept, table_path, f"{checkpoint_path}/orders", available_now=available_now, wait=False)
+    q1 = run_to_table(kept, table_path, f"{checkpoint_path}/orders", available_now=available_now, wait=False, keys=["order_id"])
     q2 = run_append_files(rejects, quarantine_path, f"{checkpoint_path}/quarantine", available_now=available_now, wait=False)
     await_all([q1, q2], available_now)
     return q1, q2
@@ -213,7 +214,7 @@ def start_customer_changes(lines: DataFrame, table_path: str, checkpoint_path: s
         F.max_by(F.struct("name", "address", "phone", "file", "line_no"), position).alias("v")
     )
     latest = latest.select("cust_id", "v.name", "v.address", "v.phone", "v.file", "v.line_no")
-    return run_to_table(latest, table_path, checkpoint_path, available_now=available_now)
+    return run_to_table(latest, table_path, checkpoint_path, available_now=available_now, keys=["cust_id"])
 
 
 def customer_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +241,8 @@ def start_monthly_max(lines: DataFrame, table_path: str, late_path: str, checkpo
         .agg(F.max("reading").alias("max_reading"), F.count(F.lit(1)).alias("n"))
     )
     late = valid.where(~on_time).select(*dated.DATED_COLUMNS)
-    q1 = run_to_table(monthly, table_path, f"{checkpoint_path}/monthly", available_now=available_now, wait=False)
+    month = ["station", "year", "month"]
+    q1 = run_to_table(monthly, table_path, f"{checkpoint_path}/monthly", available_now=available_now, wait=False, keys=month)
     q2 = run_append_files(late, late_path, f"{checkpoint_path}/late", available_now=available_now, wait=False)
     await_all([q1, q2], available_now)
     return q1, q2

@@ -5,13 +5,12 @@ line per customer in its own partition (``batch=<file>``), written with
 dynamic partition overwrite, so re-applying a batch rewrites identical rows
 and leaves the table unchanged. The current table is the row of the latest
 batch per customer. Applied batches are the partitions present, so a stopped
-run resumes at the first batch not yet stored.
+run resumes with the batches not yet stored.
 """
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,29 +25,30 @@ BATCH = "batch"
 BATCH_FILE = "batch_file"
 
 
-def create_target(path: str) -> None:
-    """Create an empty target folder (a table with no applied batch yet)."""
-    local = path[len("file:") :] if path.startswith("file:") else path
-    os.makedirs(local, exist_ok=True)
-
-
-def applied_batches(spark: SparkSession, path: str) -> set[str]:
-    """Names of the batches already stored in the target."""
+def applied_batches(spark: SparkSession, path: str) -> DataFrame:
+    """``batch_file`` of the batches stored in the target; no rows while there is no target."""
+    schema = f"{BATCH_FILE} string"
     try:
-        stored = spark.read.parquet(path)
-    except Exception:
-        return set()
-    return {r[BATCH_FILE] for r in stored.select(BATCH_FILE).distinct().collect()}
+        stored = spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return stored.select(BATCH_FILE).distinct()
 
 
-def apply_batch(spark: SparkSession, path: str, lines: DataFrame, batch: str) -> None:
-    """Upsert one batch: its winning line per customer replaces any stored row."""
+def apply_batches(path: str, lines: DataFrame) -> None:
+    """Upsert every file of ``lines`` as a batch: its winning line per customer replaces any stored row.
+
+    One aggregation and one partitioned write serve all files.
+    """
     winners = latest_by(
-        customers.valid_customers(lines), ["cust_id"], ["file", "line_no"], ["name", "address", "phone", "file", "line_no"]
+        customers.valid_customers(lines), ["file", "cust_id"], ["line_no"], ["name", "address", "phone", "line_no"]
     )
     (
-        winners.withColumn(BATCH_FILE, F.lit(batch))
-        .withColumn(BATCH, F.lit(batch))
+        winners.withColumn(BATCH_FILE, F.col("file"))
+        .withColumn(BATCH, F.col("file"))
+        .hint("rebalance", BATCH)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
@@ -65,26 +65,18 @@ def current_customers(spark: SparkSession, path: str) -> DataFrame:
     return latest.select("cust_id", "v.name", "v.address", "v.phone", F.col("v.file").alias("updated_file"))
 
 
-def upsert_files(spark: SparkSession, path: str, lines: DataFrame) -> list[str]:
-    """Apply every not-yet-applied file of ``lines`` in ascending name order.
+def upsert_files(spark: SparkSession, path: str, lines: DataFrame) -> None:
+    """Apply the files of ``lines`` that the target doesn't hold yet.
 
-    Only the list of file names reaches the driver; each batch is a Spark job
-    over that file's lines. Returns the batches applied by this call.
+    Where a customer is in several files, the greatest file name wins, whatever
+    the order in which they are applied.
     """
-    create_target(path)
-    done = applied_batches(spark, path)
-    names = [r["file"] for r in lines.select("file").distinct().orderBy("file").collect()]
-    applied = []
-    for name in names:
-        if name in done:
-            continue
-        apply_batch(spark, path, lines.where(F.col("file") == name), name)
-        applied.append(name)
-    return applied
+    done = applied_batches(spark, path).withColumnRenamed(BATCH_FILE, "file")
+    apply_batches(path, lines.join(done, "file", "left_anti"))
 
 
 def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain a current-customer table by merging each customer file in turn."""
+    """Maintain a current-customer table by merging each customer file as an upsert batch."""
     path = fresh_dir(spark, "customer-upsert")
     upsert_files(spark, path, read_table(spark, data_dir, customers.CUSTOMERS))
     return current_customers(spark, path)
