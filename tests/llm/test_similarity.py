@@ -49,6 +49,13 @@ def test_one_line_of_each_group_stays(spark):
     assert kept == {1: rows[0][1], 2: "something else", 4: None, 5: "", 6: rows[5][1]}
 
 
+def test_similar_lines_among_many_of_one_template_are_found(spark):
+    template, own = words(5, 20), [words(100 + i, 12) for i in range(150)]
+    rows = [(2 * i + j, " ".join([*template, *own[i], *["more"][:j]])) for i in range(150) for j in (0, 1)]
+    found = line_duplicates.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["key"]: r["first_key"] for r in found} == {k: k - k % 2 for k, _ in rows}
+
+
 def test_empty_tables_have_no_groups(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicate_groups(df).count() == 0
