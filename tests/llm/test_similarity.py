@@ -56,6 +56,14 @@ def test_similar_lines_among_many_of_one_template_are_found(spark):
     assert {r["key"]: r["first_key"] for r in found} == {k: k - k % 2 for k, _ in rows}
 
 
+def test_lines_of_one_long_word_are_compared(spark):
+    # Made-up keys that differ in the first character.
+    keys = ["".join(random.Random(i).choices("0123456789abcdef", k=499)) for i in range(10)]
+    rows = [(2 * i + j, "xy"[j] + k) for i, k in enumerate(keys) for j in (0, 1)]
+    found = line_duplicates.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["key"]: r["first_key"] for r in found} == {k: k - k % 2 for k, _ in rows}
+
+
 def test_empty_tables_have_no_groups(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicate_groups(df).count() == 0
