@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from batchlens.llm.batches import add_columns
 from batchlens.llm.words import mixed, word_hashes
 
-# Marked (1) and ignored (0) word positions of each seed.
-SEEDS = ("11011011011", "11101100111", "11100111011")
+# Marked (1) and ignored (0) word positions of each seed. Wherever the replaced words of an overlap lie, one of the seeds fits between them.
+SEEDS = ("1101111", "1100010111", "11111001", "100101111")
 SHORTEST_OVERLAP = 13  # words that agree
 LEAST_AGREEMENT = 0.8  # share of the words of an overlap
 BLOCK_WORDS = 5_000_000  # words of benchmark text that are searched for in one pass
@@ -41,13 +41,27 @@ def best_stretch(equal: np.ndarray, least: float = LEAST_AGREEMENT) -> tuple[int
 
     Each agreeing word counts for the stretch and each other word against it,
     weighted so that a sum of zero is a share of ``least``; the stretch with the
-    largest sum wins.
+    largest sum wins. If it is too short for an overlap, the one with the most
+    agreeing words does, as long as it is not.
     """
     gain = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - least, -least))])
     lowest = np.minimum.accumulate(gain)
     end = int(np.argmax(gain - lowest))
     start = int(np.argmin(gain[: end + 1]))
-    return start, end, int(equal[start:end].sum())
+    matched = int(equal[start:end].sum())
+    at = np.flatnonzero(equal)
+    if matched >= SHORTEST_OVERLAP or len(at) < SHORTEST_OVERLAP:
+        return start, end, matched
+
+    def narrowest(n: int) -> tuple[int, int, int] | None:
+        widths = at[n - 1 :] - at[: len(at) - n + 1] + 1
+        i = int(np.argmin(widths))
+        return (int(at[i]), int(at[i] + widths[i]), n) if n / widths[i] >= least else None
+
+    # A stretch with twice the words needed has a half that is an overlap too, so short ones tell whether there is any.
+    if not any(narrowest(n) for n in range(SHORTEST_OVERLAP, min(len(at), 2 * SHORTEST_OVERLAP - 1) + 1)):
+        return start, end, matched
+    return next(filter(None, map(narrowest, range(len(at), 0, -1))))
 
 
 class BenchmarkIndex:

@@ -89,6 +89,30 @@ def test_grades_rise_with_the_text_and_thresholds_stay_in_order():
     assert means[0] < 0.5 < means[1] < 1.5 < means[2]
 
 
+def test_a_seed_fits_every_overlap():
+    # An overlap with twice the words needed has a half that is one too, so this covers longer ones.
+    shortest, least = decontaminate.SHORTEST_OVERLAP, decontaminate.LEAST_AGREEMENT
+    seeds, recent = [int(s, 2) for s in decontaminate.SEEDS], (1 << max(map(len, decontaminate.SEEDS))) - 1
+    most = {0: 0}  # agreeing words among those read, by the last ones, as long as no seed fits
+    for n in range(1, int(2 * shortest / least) + 1):
+        longer: dict[int, int] = {}
+        for last, agreeing in most.items():
+            for equal in (0, 1):
+                now = (last << 1 | equal) & recent
+                if not any(now & s == s for s in seeds):
+                    longer[now] = max(longer.get(now, 0), agreeing + equal)
+        most = longer
+        assert max(most.values()) < max(shortest, least * n)
+
+
+@pytest.mark.parametrize("equal", ["1" * 10 + "0" + "1" + "0" + "1" * 10, "1" * 12 + "0001", "1" * 13, "1110" * 3 + "1111"])
+def test_overlaps_with_any_replaced_words_are_found(equal):
+    item = [f"w{i}" for i in range(len(equal))]
+    index = decontaminate.BenchmarkIndex([(1, " ".join(item))])
+    found = index.overlaps(decontaminate.word_hashes(" ".join(w if e == "1" else "other" for w, e in zip(item, equal))))
+    assert [(o["matched"], o["words"]) for o in found] == [(equal.count("1"), len(equal))]
+
+
 def test_passages_with_replaced_words_are_found(spark):
     words = [f"w{i}" for i in range(40)]
     replaced = [w if i % 9 else "other" for i, w in enumerate(words)]
