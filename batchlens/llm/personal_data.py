@@ -63,7 +63,8 @@ DISGUISES = re.compile(
 # Any disguise needs one of these characters or words, which are quick to look for.
 ODD_CHARACTER = re.compile(f"[{re.escape(''.join(LOOK_ALIKES))}{INVISIBLE}]")
 MARKS = ("(at)", "[at]", "{at}", "<at>", "dot)", "dot]", "dot}", "dot>", "[.]", "(.)", " dot ", "plus ")
-DIGIT_RUN = re.compile(rf"(?:(?<=[^a-z])|^){_DIGIT}[\x20-]{_DIGIT}[\x20-]{_DIGIT}\b")
+# A spelled digit matters next to another digit, spelled or not, and in the domain of an e-mail address.
+SPELLED = re.compile(rf"\b{_DIGIT}\b[\x20().-]+(?:[0-9]|{_DIGIT}\b)|[0-9][\x20().-]+{_DIGIT}\b|@[a-z0-9.-]*\b{_DIGIT}\b")
 _PLAIN = {"nothing": "", "at": "@", "dot": ".", "plus": "+"}
 
 
@@ -145,14 +146,13 @@ class Normalised:
 
 
 def may_hide_something(text: str) -> bool:
-    """False when no disguise can occur in the text: the usual case, found out at little cost."""
+    """False when no disguised identifier can occur in the text: the usual case, found out at little cost."""
     if not text.isascii() and ODD_CHARACTER.search(text):
         return True
     lower = text.lower()
     if any(mark in lower for mark in MARKS):
         return True
-    words = lower.replace("-", " ").split(" ")
-    return not DIGIT_WORDS.keys().isdisjoint(words) and DIGIT_RUN.search(lower) is not None
+    return SPELLED.search(lower) is not None
 
 
 def find_spans(text: str) -> list[tuple[int, int, int, bool]]:

@@ -51,12 +51,24 @@ def test_plainly_written_identifiers_are_those_of_the_patterns():
         ("call plus four nine one five one two three four five six", "phone", "plus four nine one five one two three four five six"),
         ("pay ４１１１ １１１１ １１１１ １１１１ now", "card", "４１１１ １１１１ １１１１ １１１１"),
         ("host 10[.]0[.]0[.]1 up", "ip", "10[.]0[.]0[.]1"),
+        ("call +1 four 1 five 555 2671 now", "phone", "+1 four 1 five 555 2671"),
+        ("host 10.zero.zero.1 up", "ip", "10.zero.zero.1"),
     ],
 )
 def test_disguised_identifiers_map_back_to_the_source(text, kind, hidden):
     assert [(personal_data.KINDS[k], text[a:b], p) for a, k, b, p in personal_data.find_spans(text)] == [(kind, hidden, False)]
 
 
+def test_the_quick_check_passes_every_text_with_a_disguised_identifier(monkeypatch):
+    # Made-up identifiers from random pieces.
+    pick = random.Random(4)
+    pieces = ["one", "Two", "zéro", "fünf", "neuf", "1", "10", "555", "4111", ".", ".", " ", " ", "-", "(", ") ", "+", "@", "a", "plus ", " dot ", ","]
+    texts = ["".join(pick.choices(pieces, k=pick.randint(3, 30))) for _ in range(60_000)]
+    quick = [personal_data.find_spans(t) for t in texts]
+    monkeypatch.setattr(personal_data, "may_hide_something", lambda text: True)
+    assert [t for t, spans in zip(texts, quick) if personal_data.find_spans(t) != spans] == []
+
+
 def test_ordinary_words_are_no_disguise():
     assert personal_data.find_spans("meet at the dot, one at a time; two or three dots at most") == []
 
