@@ -29,6 +29,7 @@ SMALLEST_REVISIT = 100  # bytes; a shorter payload is cheaper to store again tha
 RECORDS_PER_FILE = 5_000
 GZIP = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
+BLANK = re.compile(rb"\s*")
 RECORD_START = re.compile(re.escape(GZIP) + b"|" + re.escape(VERSION))
 
 
@@ -124,9 +125,9 @@ def _unpacked(data: memoryview, start: int) -> tuple[bytes, int]:
     return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data)
 
 
-def _parsed(data: bytes, start: int, origin: int, end: int | None) -> Found:
-    """The record whose version line is at ``data[start]``; ``end`` is given if it fills a gzip member."""
-    head_end = data.find(b"\r\n\r\n", start, start + 65536)
+def _parsed(data: bytes, start: int) -> Found:
+    """The record whose version line is at ``data[start]``."""
+    head_end = data.find(b"\r\n\r\n", start)
     if data[start : start + len(VERSION)] != VERSION or head_end < 0:
         raise Damaged("no record header")
     lines = data[start:head_end].decode("utf-8", "replace").split("\r\n")[1:]
@@ -146,7 +147,30 @@ def _parsed(data: bytes, start: int, origin: int, end: int | None) -> Found:
     if headers.get("warc-type") == "revisit":
         told = re.search(rb"(?i)^content-length:\s*(\d+)", http, re.MULTILINE)
         size, sha = int(told[1]) if told else None, headers.get("warc-payload-digest", "").partition(":")[2] or None
-    return Found(origin, end or stop + 4, headers.get("warc-type", "unknown"), None, headers, size, sha, payload)
+    return Found(start, stop + 4, headers.get("warc-type", "unknown"), None, headers, size, sha, payload)
+
+
+def _records_within(content: bytes, start: int, end: int) -> list[Found]:
+    """All intact records in the content of the gzip member at ``start``, and the gaps between them.
+
+    Each is located by the whole member. A member without any intact record is damaged.
+    """
+    found, at, intact = [], 0, False
+    while at < len(content):
+        try:
+            record = _parsed(content, at)
+            found.append(record._replace(start=start, end=end))
+            at, intact = record.end, True
+        except Damaged as error:
+            if BLANK.fullmatch(content, at):
+                break
+            if not found or found[-1].kind != "gap":
+                found.append(Found(start, end, "gap", str(error)))
+            after = content.find(VERSION, at + 1)
+            at = after if after >= 0 else len(content)
+    if found and not intact:
+        raise Damaged(found[0].reason)
+    return found
 
 
 def salvage(data: bytes) -> Iterator[Found]:
@@ -156,10 +180,10 @@ def salvage(data: bytes) -> Iterator[Found]:
         try:
             if data.startswith(GZIP, at):
                 content, end = _unpacked(view, at)
-                found = _parsed(content, 0, at, end) if content.strip() else None
+                found = _records_within(content, at, end)
             elif data.startswith(VERSION, at):
-                found = _parsed(data, at, at, None)
-                end = found.end
+                found = [_parsed(data, at)]
+                end = found[0].end
             else:
                 raise Damaged("no record here")
         except Damaged as error:
@@ -171,8 +195,7 @@ def salvage(data: bytes) -> Iterator[Found]:
         if gap is not None:
             yield Found(gap, at, "gap", reason)
             gap = None
-        if found:
-            yield found
+        yield from found
         at = end
     if gap is not None:
         yield Found(gap, len(data), "gap", reason)
@@ -187,7 +210,7 @@ RECORDS = (
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """One row per intact record or gap of the archives below ``path``.
 
-    ``file, start, end`` locate it; a gap has ``record_type`` ``gap`` and a
+    ``file, start, end`` locate it, or the gzip member that holds it among others; a gap has ``record_type`` ``gap`` and a
     ``reason``. Files of up to 2 GB are read, each by one task. The digest is
     computed from the payload itself; a revisit, which has none, repeats its
     header's.

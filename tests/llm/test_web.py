@@ -27,6 +27,24 @@ def test_records_after_damage_are_recovered_and_gaps_reported():
     assert found[-1].end == len(data)
 
 
+def test_all_records_of_one_gzip_member_are_read():
+    records = [page_record(str(i), b"payload %d" % i) for i in range(4)]
+    # The third record is damaged on purpose.
+    data = warc._member(b"".join([*records[:2], records[2].replace(b"payload 2", b"payload X"), records[3], b"\r\n"]))
+    found = list(warc.salvage(data + warc._member(records[0] + b"rest")))
+    assert [(f.kind, (f.headers or {}).get("warc-record-id", "")[10:11]) for f in found] == [
+        ("response", "0"), ("response", "1"), ("gap", ""), ("response", "3"), ("response", "0"), ("gap", ""),
+    ]
+    assert {(f.start, f.end) for f in found[:4]} == {(0, len(data))}
+
+
+def test_a_header_may_be_of_any_length():
+    url = "http://a.example/" + "x" * 100_000
+    data = warc.record("1", url, b"", "", None, "2020-01-01T00:00:00Z")
+    for archive in (data, warc._member(data)):
+        assert [f.headers["warc-target-uri"] for f in warc.salvage(archive)] == [url]
+
+
 @pytest.mark.parametrize("data", [b"", b"no archive at all", warc.GZIP * 3, b"WARC/1.1\r\nContent-Length: x\r\n\r\n"])
 def test_other_files_are_at_most_one_gap(data):
     assert [f.kind for f in warc.salvage(data)] == ["gap"] * bool(data)
