@@ -131,7 +131,7 @@ def nearest_neighbours(
     def cells_of(units):
         first, second = _distances(unit_rows(units), codebooks)
         grid = population.reshape(shape)
-        cells = [visited_cells(a, b, grid, visited_share * total) for a, b in zip(first, second)]
+        cells = [visited_cells(a, b, grid, max(visited_share * total, nearest + 1)) for a, b in zip(first, second)]
         blocks = [sorted({int(b) for c in row for b in range(first_block[c], first_block[c] + n_blocks[c])}) for row in cells]
         return [pa.array(rows, pa.list_(pa.int32())) for rows in (cells, blocks)]
 

@@ -77,6 +77,12 @@ def test_empty_tables_have_no_groups(spark):
     assert line_duplicates.line_groups(df).count() == 0
 
 
+def test_few_vectors_have_all_neighbours(spark):
+    vectors = [(i, [float(i == j) + 0.01 * i for j in range(6)]) for i in range(6)]
+    found = multi_index.nearest_neighbours(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), F.lit(True)).collect()
+    assert {(r["query_id"], r["vec_id"]) for r in found} == {(i, j) for i in range(6) for j in range(6) if i != j}
+
+
 def test_neighbours_of_odd_vectors(spark):
     pick = np.random.default_rng(2)
     centres = pick.normal(size=(10, 8))
