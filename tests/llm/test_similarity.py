@@ -41,6 +41,13 @@ def test_document_groups_with_missing_and_repeated_rows(spark):
     assert kept.columns == df.columns
 
 
+def test_copies_with_a_passage_repeated_many_times_are_found(spark):
+    texts = [words(2000 + i, 100) for i in range(10)]
+    rows = [(2 * i + j, " ".join(t + t[-10:] * 30 * j)) for i, t in enumerate(texts) for j in (0, 1)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["key"]: r["group"] for r in found} == {k: k - k % 2 for k, _ in rows}
+
+
 def test_near_copies_among_many_texts_with_shared_passages_are_found(spark):
     shared, own = words(6, 80), [words(1000 + i, 15) for i in range(600)]
     rows = [(2 * i + j, " ".join([*shared, *own[i], *["more"][:j]])) for i in range(600) for j in (0, 1)]
