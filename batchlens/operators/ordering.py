@@ -146,3 +146,21 @@ def previous_in_key(
     carried = tails.select(*bucket_keys, F.lag("_tail").over(earlier).alias("_carry"))
     joined = within.join(carried, bucket_keys)
     return joined.withColumn(out, F.coalesce("_lag", "_carry")).drop("_bucket", "_lag", "_carry")
+
+
+def highest_before(
+    df: DataFrame, keys: Sequence[str], position: str, value: str, out: str = "highest", bucket_rows: int = DEFAULT_BUCKET_ROWS
+) -> DataFrame:
+    """The largest ``value`` at smaller positions of the same key, skew-safe; null where there is none.
+
+    Inside a position bucket this is a running maximum; the maximum of all
+    earlier buckets is carried over, from one row for each bucket.
+    """
+    b, _, _ = _bucketed(df, [position], bucket_rows)
+    bucket_keys = [*keys, "_bucket"]
+    smaller = Window.partitionBy(*bucket_keys).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
+    within = b.withColumn("_within", F.max(value).over(smaller))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = b.groupBy(*bucket_keys).agg(F.max(value).alias("_top")).select(*bucket_keys, F.max("_top").over(earlier).alias("_carry"))
+    joined = within.join(carried, bucket_keys)
+    return joined.withColumn(out, F.greatest("_within", "_carry")).drop("_bucket", "_within", "_carry")

@@ -101,6 +101,19 @@ FROM t GROUP BY region, year, sex
 """
 
 
+# DuckDB: how few names cover half of the births of each year and sex.
+NAME_DIVERSITY_BY_YEAR_SQL = _PARSE_SQL + """
+, t AS (SELECT year, sex, name, sum(count)::HUGEINT AS total FROM v GROUP BY ALL),
+r AS (
+  SELECT *, sum(total) OVER (PARTITION BY year, sex) AS births, row_number() OVER w AS place, sum(total) OVER w AS reached
+  FROM t WINDOW w AS (PARTITION BY year, sex ORDER BY total DESC, name ROWS UNBOUNDED PRECEDING))
+SELECT year, sex, max(births)::BIGINT AS births, count(*)::BIGINT AS names,
+       CASE WHEN max(births) = 0 THEN 0 ELSE min(place) FILTER (WHERE 2 * reached >= births) END::BIGINT AS names_for_half,
+       CASE WHEN max(births) > 0 THEN max(total) / max(births) END AS top_share
+FROM r GROUP BY year, sex
+"""
+
+
 def year_of_file(file_col) -> F.Column:
     """The four characters before the last four of a path (``yob1990.txt`` gives ``1990``)."""
     return F.substring(file_col, -8, 4)
@@ -259,6 +272,35 @@ def name_first_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_first_last_year_of(_lines(spark, data_dir))
 
 
+def name_diversity_by_year_of(lines: DataFrame) -> DataFrame:
+    """Per year and sex: births, names, how few names cover half of the births, and the share of the first name.
+
+    Names with equal totals are counted together, so the running sum goes over
+    distinct totals, of which there are far fewer than names.
+    """
+    levels = name_totals(lines).groupBy("year", "sex", "total").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("year", "sex")
+    down = group.orderBy(F.desc("total")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = F.col("total") * F.col("n")
+    ranked = levels.select("*", F.sum(held).over(group).alias("births"), F.sum(held).over(down).alias("reached"), F.sum("n").over(down).alias("place"))
+    # Half is reached within one level; names that fit into what exceeds it aren't needed.
+    at_half = (2 * F.col("reached") >= F.col("births")) & (2 * (F.col("reached") - held) < F.col("births"))
+    half = F.when(at_half, F.col("place") - F.expr("(2 * reached - births) div (2 * total)"))
+    return ranked.groupBy("year", "sex", "births").agg(F.sum("n").alias("names"), F.min(half).alias("half"), F.max("total").alias("top")).select(
+        "year",
+        "sex",
+        "births",
+        "names",
+        F.coalesce("half", F.lit(0)).alias("names_for_half"),
+        F.when(F.col("births") > 0, F.col("top") / F.col("births")).alias("top_share"),
+    )
+
+
+def name_diversity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few names cover half of each year's births, per sex."""
+    return name_diversity_by_year_of(_lines(spark, data_dir))
+
+
 BIRTH_COLUMNS = ["file", "line_no", "year", "name", "sex", "count"]
 
 

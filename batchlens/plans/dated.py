@@ -443,6 +443,43 @@ def station_yearly_temperature_range(spark: SparkSession, data_dir: str) -> Data
     return station_yearly_temperature_range_of(_lines(spark, data_dir))
 
 
+# DuckDB: least-squares trend of the yearly means of each station, over years with readings in all months.
+STATION_TEMPERATURE_TREND_SQL = _STRICT_SQL + """
+, mo AS (SELECT station, year(obs_date) AS year, month(obs_date) AS month, avg(reading) AS mean FROM g GROUP BY ALL),
+y AS (SELECT station, year, CASE WHEN count(*) = 12 THEN avg(mean) END AS mean FROM mo GROUP BY ALL)
+SELECT station, count(mean)::INTEGER AS years, (min(year) FILTER (WHERE mean IS NOT NULL))::INTEGER AS first_year,
+       (max(year) FILTER (WHERE mean IS NOT NULL))::INTEGER AS last_year, avg(mean) AS mean_temperature,
+       CASE WHEN count(mean) > 1 THEN 10 * regr_slope(mean, year) END AS trend_per_decade
+FROM y GROUP BY station
+"""
+
+
+def station_temperature_trend_of(lines: DataFrame) -> DataFrame:
+    """Per station: complete years, their mean temperature and its change in ten years.
+
+    A year is complete when all 12 months have readings; its mean is the mean of
+    the monthly means. Each complete year weighs the same in the least-squares
+    line. A station without one keeps its row, with nulls.
+    """
+    readings = valid_readings(lines).select("station", F.year("obs_date").alias("year"), F.month("obs_date").alias("month"), "reading")
+    monthly = readings.groupBy("station", "year", "month").agg(F.avg("reading").alias("mean"))
+    yearly = monthly.groupBy("station", "year").agg(F.when(F.count(F.lit(1)) == 12, F.avg("mean")).alias("mean"))
+    complete = F.when(F.col("mean").isNotNull(), F.col("year"))
+    years = F.count("mean")
+    return yearly.groupBy("station").agg(
+        years.cast("int").alias("years"),
+        F.min(complete).alias("first_year"),
+        F.max(complete).alias("last_year"),
+        F.avg("mean").alias("mean_temperature"),
+        F.when(years > 1, 10 * F.regr_slope("mean", complete)).alias("trend_per_decade"),
+    )
+
+
+def station_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast the yearly mean temperature of every station rises or falls."""
+    return station_temperature_trend_of(_lines(spark, data_dir))
+
+
 # DuckDB: the first four comma fields of every line, the reading as an integer when it is one.
 DATED_FIELDS_SQL = r"""
 WITH l AS (SELECT file, line_no, regexp_replace(line, '\r$', '') AS s FROM dated_readings),

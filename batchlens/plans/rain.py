@@ -59,13 +59,13 @@ f AS (
 r AS (
   SELECT file, line_no, p[1] AS station,
          TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST(p[2] AS INT), TRY_CAST(p[3] AS INT), TRY_CAST(p[4] AS INT)) AS DATE) AS obs_date,
-         CAST(p[12] AS DOUBLE) AS amount, p[14] AS flag,
+         CAST(p[12] AS DOUBLE) AS amount, p[12] = '999.9' AS missing, p[14] AS flag,
          TRY_CAST(p[5] AS DOUBLE) AS tmin, TRY_CAST(p[6] AS DOUBLE) AS tmean, TRY_CAST(p[7] AS DOUBLE) AS tmax
   FROM f
   WHERE len(p) = 15 AND regexp_matches(p[1], '^[0-9]+$')
     AND regexp_matches(p[2], '^[0-9]{1,4}$') AND regexp_matches(p[3], '^[0-9]{1,2}$') AND regexp_matches(p[4], '^[0-9]{1,2}$')
     AND regexp_matches(p[12], '^-?[0-9]+(\.[0-9]+)?$')),
-rv AS (SELECT *, NOT (amount = 999.9 OR flag = '9') AS usable FROM r WHERE obs_date IS NOT NULL),
+rv AS (SELECT *, NOT (missing OR flag = '9') AS usable FROM r WHERE obs_date IS NOT NULL),
 d AS (
   SELECT station, obs_date, amount FROM (
     SELECT *, row_number() OVER (PARTITION BY station, obs_date ORDER BY file DESC, line_no DESC) AS rn FROM rv)
@@ -74,7 +74,7 @@ d AS (
 
 # DuckDB: every valid record, typed.
 INGEST_RAIN_RECORDS_SQL = _RECORDS_SQL + """
-SELECT file, line_no, station, obs_date, CASE WHEN amount = 999.9 THEN NULL ELSE amount END AS amount_mm,
+SELECT file, line_no, station, obs_date, CASE WHEN NOT missing THEN amount END AS amount_mm,
        flag, usable, tmin, tmean, tmax
 FROM rv
 """
@@ -168,7 +168,7 @@ def parse_rain_records(lines: DataFrame) -> DataFrame:
             (amount.isNotNull(), "amount"),
         ]
     )
-    missing = amount == F.lit(float(MISSING_AMOUNT))
+    missing = amount_text == MISSING_AMOUNT
     return base.select(
         "file",
         "line_no",
