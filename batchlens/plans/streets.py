@@ -22,20 +22,23 @@ ADDRESS_SCHEMA = T.StructType(
     [T.StructField("id", T.LongType(), nullable=False), T.StructField("street", T.StringType(), nullable=False)]
 )
 
-# DuckDB: id and trimmed street of every line with two fields and an integer id.
-TYPED_ADDRESS_TABLE_SQL = r"""
-WITH l AS (SELECT regexp_replace(line, '\r$', '') AS s FROM street_lines),
+_PARSE_SQL = r"""
+WITH l AS (SELECT file, regexp_replace(line, '\r$', '') AS s FROM street_lines),
 f AS (
-  SELECT CASE WHEN s = '' THEN ['']
-              WHEN regexp_replace(s, ',+$', '') = '' THEN []::VARCHAR[]
-              ELSE string_split(regexp_replace(s, ',+$', ''), ',') END AS p
-  FROM l)
-SELECT CAST(regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS BIGINT) AS id,
-       regexp_replace(p[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS street
-FROM f
-WHERE len(p) >= 2 AND regexp_matches(regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?[0-9]{1,18}$')
+  SELECT file, CASE WHEN s = '' THEN ['']
+                    WHEN regexp_replace(s, ',+$', '') = '' THEN []::VARCHAR[]
+                    ELSE string_split(regexp_replace(s, ',+$', ''), ',') END AS p
+  FROM l),
+a AS (
+  SELECT file, CAST(regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS BIGINT) AS id,
+         regexp_replace(p[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS street
+  FROM f
+  WHERE len(p) >= 2 AND regexp_matches(regexp_replace(p[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?[0-9]{1,18}$'))
 """
 
+# DuckDB: id and trimmed street of every line with two fields and an integer id.
+TYPED_ADDRESS_TABLE_SQL = _PARSE_SQL + "SELECT id, street FROM a"
+
 
 def _placeholder(dtype: T.DataType):
     if isinstance(dtype, T.StringType):
@@ -72,13 +75,16 @@ def with_declared_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return out
 
 
+def valid_addresses(lines: DataFrame) -> DataFrame:
+    """``file, id, street`` of every line that parses."""
+    split = with_columns_once(lines.select("file", "line"), {"f": split_on(strip_cr("line"), ",")})
+    id_, street = to_long(field(F.col("f"), 0)), trim_control(field(F.col("f"), 1))
+    return split.where(F.size("f") >= 2).select("file", id_.alias("id"), street.alias("street")).where("id is not null")
+
+
 def typed_address_table_of(lines: DataFrame) -> DataFrame:
     """``id bigint not null, street string not null`` for every line that parses."""
-    split = with_columns_once(lines.select("line"), {"f": split_on(strip_cr("line"), ",")})
-    parsed = split.where(F.size("f") >= 2).select(
-        to_long(field(F.col("f"), 0)).alias("id"), trim_control(field(F.col("f"), 1)).alias("street")
-    )
-    return with_declared_schema(parsed, ADDRESS_SCHEMA)
+    return with_declared_schema(valid_addresses(lines), ADDRESS_SCHEMA)
 
 
 def typed_address_table(spark: SparkSession, data_dir: str) -> DataFrame:
