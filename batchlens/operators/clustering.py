@@ -41,6 +41,12 @@ def _means_of_nearest(records: DataFrame, features: str, centres: list[list[floa
     return {row["cluster"]: [row[f"s{i}"] / row["n"] for i in range(dim)] for row in sums.collect()}
 
 
+def _farthest(records: DataFrame, features: str, centres: list[list[float]]) -> list[float]:
+    """The record that is farthest from its nearest centre, ties broken by its features."""
+    place = F.struct(nearest_centre(F.col(features), centres)["sq"].alias("sq"), F.col(features).alias("features"))
+    return list(records.agg(F.max(place).alias("far")).first()["far"]["features"])
+
+
 def _close(a: list[float], b: list[float], rel: float = 1e-4, abs_tol: float = 1e-9) -> bool:
     return all(abs(x - y) <= max(abs_tol, rel * max(abs(x), abs(y))) for x, y in zip(a, b))
 
@@ -69,8 +75,8 @@ def fit_kmeans(
 
     After the library fit, Lloyd steps (each one aggregation) go on until every
     centre is the mean of the records nearest to it; ``settle=False`` leaves
-    them out. A centre that no record is nearest to stays where it is. Clusters
-    are numbered by the sorted order. ``records`` may come from
+    them out. A centre that no record is nearest to moves to the record that is
+    farthest from its own. Clusters are numbered by the sorted order. ``records`` may come from
     :func:`prepare_records`, which lets several fits share one cached copy.
     Fewer than ``k`` distinct records are a :class:`ValueError`.
     """
@@ -84,7 +90,7 @@ def fit_kmeans(
         centres = sorted([list(map(float, c)) for c in model.clusterCenters()])
         while settle:
             means = _means_of_nearest(cached, features, centres)
-            updated = sorted(means.get(i, centre) for i, centre in enumerate(centres))
+            updated = sorted(means.get(i) or _farthest(cached, features, centres) for i in range(k))
             settle = not all(_close(a, b) for a, b in zip(updated, centres))
             centres = updated
         return centres
