@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from batchlens.llm import components, line_duplicates, multi_index, near_duplicates
+from batchlens.llm import candidates, components, line_duplicates, multi_index, near_duplicates
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -70,6 +70,34 @@ def test_similar_lines_among_many_of_one_template_are_found(spark):
     assert {r["key"]: r["first_key"] for r in found} == {k: k - k % 2 for k, _ in rows}
 
 
+def test_one_changed_letter_is_found_in_short_lines(spark):
+    pick = random.Random(9)
+    for n in (8, 12, 20):
+        rows = []
+        for i in range(250):
+            line = " ".join(words(9000 * n + i, n))
+            at = pick.choice([j for j, c in enumerate(line) if c != " "])
+            rows += [(2 * i, line), (2 * i + 1, f"{line[:at]}z{line[at + 1 :]}")]
+        found = {r["key"]: r["first_key"] for r in line_duplicates.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+
+        def similar(i):
+            a, b = ({line[j : j + 5] for j in range(len(line) - 4)} for _, line in rows[2 * i : 2 * i + 2])
+            return len(a & b) >= 0.8 * len(a | b)
+
+        alike = [i for i in range(250) if similar(i)]
+        assert sum(found[2 * i + 1] == 2 * i for i in alike) >= 0.9 * len(alike)
+        assert all(found[2 * i + 1] == 2 * i + 1 for i in range(250) if i not in alike)
+
+
+def test_pairs_of_a_large_group_grow_with_its_size(spark):
+    # All sets share 80 elements and have 20 of their own, but for pairs that also share 10 of these.
+    sets = [(i, i, [*range(80), *range(1000 * (i // 2) + 1000, 1000 * (i // 2) + 1010), *range(10**7 + 10 * i, 10**7 + 10 * i + 10)]) for i in range(400)]
+    df = spark.createDataFrame(sets, "node long, component long, elements array<long>")
+    pairs = {tuple(r) for r in candidates.pairs_by_rare_elements(df, 0.8).collect()}
+    assert pairs >= {(i, i + 1) for i in range(0, 400, 2)}
+    assert len(pairs) <= 2 * len(sets)
+
+
 def test_lines_of_one_long_word_are_compared(spark):
     # Made-up keys that differ in the first character.
     keys = ["".join(random.Random(i).choices("0123456789abcdef", k=499)) for i in range(10)]
