@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from batchlens.llm.batches import add_columns, lists_of
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_PIECES = 500_000
+CACHED_PIECES = 100_000  # in each of two caches of a Python process
 
 
 def byte_letters() -> list[str]:
@@ -154,6 +154,17 @@ def _ship(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
+def _encoded(texts: pa.Array, tokenizer: BytePairTokenizer) -> pa.Array:
+    rows = [np.array(tokenizer.encode(t.as_py()), dtype=np.int32) if t.is_valid else np.empty(0, np.int32) for t in texts]
+    return lists_of(np.concatenate(rows) if rows else np.empty(0, np.int32), [len(r) for r in rows], pa.int32())
+
+
+def _decoded(tokens: pa.Array, tokenizer: BytePairTokenizer) -> pa.Array:
+    ends, flat = tokens.offsets.to_numpy(), tokens.values.to_numpy(zero_copy_only=False)
+    known = tokens.is_valid().to_pylist()
+    return pa.array([tokenizer.decode(flat[a:b].tolist()) if ok else None for a, b, ok in zip(ends, ends[1:], known)], pa.string())
+
+
 def encode_texts(df: DataFrame, tokenizer_path: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``df`` with ``token_ids array<int>``, the tokens of each whole text.
 
@@ -164,9 +175,7 @@ def encode_texts(df: DataFrame, tokenizer_path: str, text: str = "text", keep: l
     name = _ship(df.sparkSession, tokenizer_path)
 
     def compute(texts):
-        encode = _tokenizer(name).encode
-        rows = [np.array(encode(t), dtype=np.int32) if t else np.empty(0, np.int32) for t in texts.to_pylist()]
-        return [lists_of(np.concatenate(rows) if rows else np.empty(0, np.int32), [len(r) for r in rows], pa.int32())]
+        return [_encoded(texts, _tokenizer(name))]
 
     return add_columns(df, df.columns if keep is None else keep, [text], "token_ids array<int>", compute)
 
@@ -176,19 +185,31 @@ def decode_tokens(df: DataFrame, tokenizer_path: str, keep: list[str] | None = N
     name = _ship(df.sparkSession, tokenizer_path)
 
     def compute(tokens):
-        decode = _tokenizer(name).decode
-        ends, flat = tokens.offsets.to_numpy(), tokens.values.to_numpy(zero_copy_only=False)
-        known = tokens.is_valid().to_pylist()
-        return [pa.array([decode(flat[a:b].tolist()) if ok else None for a, b, ok in zip(ends, ends[1:], known)], pa.string())]
+        return [_decoded(tokens, _tokenizer(name))]
 
     return add_columns(df, df.columns if keep is None else keep, ["token_ids"], "decoded_text string", compute)
 
 
+def encode_and_decode(df: DataFrame, tokenizer_path: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``df`` with ``token_ids`` and the ``decoded_text`` they stand for, to compare it with the original.
+
+    Both come from one step, so a task needs one tokenizer. A null or empty
+    text has no tokens and decodes to an empty one.
+    """
+    name = _ship(df.sparkSession, tokenizer_path)
+
+    def compute(texts):
+        tokens = _encoded(texts, _tokenizer(name))
+        return [tokens, _decoded(tokens, _tokenizer(name))]
+
+    return add_columns(df, df.columns if keep is None else keep, [text], "token_ids array<int>, decoded_text string", compute)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: number of tokens, digest of the ids and digest of the text decoded from them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    decoded = decode_tokens(encode_texts(docs, path, keep=["doc_id"]), path)
+    decoded = encode_and_decode(docs, path, keep=["doc_id"])
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

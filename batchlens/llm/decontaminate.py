@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.batches import add_columns
 from batchlens.llm.words import mixed, word_hashes
+from batchlens.session import stored
 
 # Marked (1) and ignored (0) word positions of each seed. Wherever the replaced words of an overlap lie, one of the seeds fits between them.
 SEEDS = ("1101111", "1100010111", "11111001", "100101111")
@@ -102,8 +103,8 @@ def find_overlaps(df: DataFrame, benchmark: DataFrame, text: str = "text", keep:
     """``df`` with ``overlaps``: for each benchmark item that the whole text shares a passage with, the longest one.
 
     ``benchmark`` has ``item_id`` and ``text``. It is searched for in blocks of
-    about ``BLOCK_WORDS`` words, one pass over the documents each, so its size is
-    not bounded. Items and documents of fewer than ``SHORTEST_OVERLAP`` words,
+    about ``BLOCK_WORDS`` words, one pass over the documents each, which is stored
+    before the next, so memory does not grow with the benchmark. Items and documents of fewer than ``SHORTEST_OVERLAP`` words,
     null ones included, have no overlaps. Positions count words from 0.
     """
     words = benchmark.where("text is not null").select("item_id", "text", F.size(F.split("text", " ")).alias("n"))
@@ -124,6 +125,8 @@ def find_overlaps(df: DataFrame, benchmark: DataFrame, text: str = "text", keep:
 
         last = block == blocks - 1
         out = add_columns(out, kept if last else [*dict.fromkeys([*kept, text])], [text, *earlier], OVERLAPS, compute)
+        if not last:  # so that tasks hold one block at a time
+            out = stored(out, "overlaps")
     return out
 
 

@@ -8,7 +8,6 @@ hashed letter trigrams of the whole text.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -26,7 +25,6 @@ from batchlens.session import stored
 FEATURES = 2048
 ROWS_PER_LANGUAGE = 1_000  # at most about so many labelled texts of each language are learned from
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 # Families of some widely written languages; any other language is a family of its own.
 FAMILIES = {
@@ -95,7 +93,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """A learned language and a score, or ``und`` for a text without letters."""
-        if self.family is None or not text or not LETTER.search(text):
+        if self.family is None or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         features = trigram_features(text)
         family, sure = self.family.decide(features)

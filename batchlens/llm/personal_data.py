@@ -96,7 +96,7 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     for stretch in NUMERIC.finditer(text):
         within = stretch.span()
         for m in IP.finditer(text, *within):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split(".")):
+            if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m.group().split("."))):
                 found.append((m.start(), 1, m.end()))
         for m in CARD.finditer(text, *within):
             if m.end() - m.start() >= 12:

@@ -109,16 +109,25 @@ def fit_ordinal(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, p
     return model
 
 
-def fit_grades(rated: DataFrame, text: str = "text", grade: str = "grade") -> OrdinalModel | None:
-    """Learn from a sample of rated texts, about ``ROWS_PER_GRADE`` of each grade at most; None without any."""
-    known = rated.where(F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(grade).cast("double").alias("grade"))
-    sample = balanced_sample(known, "grade", "text", ROWS_PER_GRADE)
+def rated_sample(docs: DataFrame, ratings: DataFrame, key: str = "doc_id", text: str = "text", grade: str = "grade") -> DataFrame:
+    """``text, grade`` of a sample of the rated documents, about ``ROWS_PER_GRADE`` of each grade at most.
+
+    Ratings are sampled first, so their number is bounded when they go to the
+    documents, and no text is moved. Null grades and texts are left out.
+    """
+    chosen = balanced_sample(ratings.select(F.col(key).alias("key"), F.col(grade).cast("double").alias("grade")), "grade", "key", ROWS_PER_GRADE)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
+    return texts.join(F.broadcast(chosen), "key").select("text", "grade")
+
+
+def fit_grades(rated: DataFrame) -> OrdinalModel | None:
+    """Learn from all rows of ``text, grade``, which reach the driver as features; None without any."""
 
     def compute(texts):
         found = [text_features(t) for t in texts.to_pylist()]
         return [pa.array([n for n, _ in found], pa.list_(pa.int32())), pa.array([v for _, v in found], pa.list_(pa.float32()))]
 
-    table = stored(add_columns(sample, ["grade"], ["text"], "numbers array<int>, counts array<float>", compute), "rated-sample").toArrow()
+    table = stored(add_columns(rated, ["grade"], ["text"], "numbers array<int>, counts array<float>", compute), "rated-sample").toArrow()
     if not table.num_rows:
         return None
     rows = [(np.asarray(n.values), np.asarray(v.values)) for n, v in zip(table["numbers"], table["counts"])]
@@ -150,5 +159,5 @@ def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic").isNotNull() & F.col("quality").isNotNull(), 1 + F.col("quality"))
-    rated = docs.join(labels.select("doc_id", grade.alias("grade")).where("grade is not null"), "doc_id")
+    rated = rated_sample(docs, labels.select("doc_id", grade.alias("grade")))
     return grade_texts(docs, fit_grades(rated), keep=["doc_id"])
