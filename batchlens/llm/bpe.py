@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from batchlens.llm.batches import add_columns, lists_of
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_PIECES = 100_000  # in each of two caches of a Python process
+CACHED_PIECES = 300_000  # in each of two caches of a Python process
 
 
 def byte_letters() -> list[str]:
@@ -155,7 +155,7 @@ def _ship(spark: SparkSession, path: str) -> str:
 
 
 def _encoded(texts: pa.Array, tokenizer: BytePairTokenizer) -> pa.Array:
-    rows = [np.array(tokenizer.encode(t.as_py()), dtype=np.int32) if t.is_valid else np.empty(0, np.int32) for t in texts]
+    rows = [np.array(tokenizer.encode(t), dtype=np.int32) if t else np.empty(0, np.int32) for t in texts.to_pylist()]
     return lists_of(np.concatenate(rows) if rows else np.empty(0, np.int32), [len(r) for r in rows], pa.int32())
 
 
