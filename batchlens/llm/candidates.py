@@ -8,17 +8,30 @@ from pyspark.sql import functions as F
 from batchlens.session import stored
 
 COUNTERS = 1 << 16  # of elements, which share them by hash
-PAIRED_SETS = 32  # so many sets at most are all paired with each other for one element
+PAIRED_SETS = 32  # so many nodes at most are all paired with each other, for one band or element
 
 
-def open_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
-    """``node, component`` of the ``members`` (``node, band``) of bands that still hold several components.
+def open_bands(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``node, component, band, size`` of the ``members`` (``node, band``) of bands that still hold several components.
 
     Two nodes alone in a band have been compared by any pivot.
     """
     labels = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    bands = labels.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    return labels.join(bands.where("low < high and n > 2").select("band"), "band").select("node", "component").distinct()
+    bands = labels.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
+    found = labels.join(bands.where("low < high and size > 2").select("band", "size"), "band")
+    return stored(found.select("node", "component", "band", "size"), "open-bands")
+
+
+def pairs_in_small_bands(bands: DataFrame) -> DataFrame:
+    """``a, b`` (a < b): all nodes of different components that are together in a band of at most ``PAIRED_SETS``."""
+    small = bands.where(F.col("size") <= PAIRED_SETS)
+    a, b = (small.select("band", F.col("node").alias(side), F.col("component").alias(f"group_{side}")) for side in "ab")
+    return a.join(b, "band").where("a < b and group_a != group_b").select("a", "b").distinct()
+
+
+def nodes_of_large_bands(bands: DataFrame) -> DataFrame:
+    """``node, component`` of the nodes in larger bands, where pairs would grow with the square of the size."""
+    return bands.where(F.col("size") > PAIRED_SETS).select("node", "component").distinct()
 
 
 def pairs_by_rare_elements(sets: DataFrame, threshold: float) -> DataFrame:
