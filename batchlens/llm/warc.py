@@ -4,14 +4,16 @@ Every record is a gzip member of its own, so one damaged record does not spoil
 those after it. Spark writes and reads the files, so they may lie in any store
 that it reaches.
 
-The reader checks each record (version line, headers, length, digest). After a
+The reader checks each record (version line, headers, length, digests). After a
 failed check it looks for the next place where a record can begin, a gzip
 member or a plain version line, and goes on from there. The bytes in between
-are reported as a gap.
+are reported as a gap. Of a gzip member that breaks off, the records before the
+damage are kept.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -30,6 +32,12 @@ RECORDS_PER_FILE = 5_000
 GZIP = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 BLANK = re.compile(rb"\s*")
+# A version line, header lines (continued ones begin with a blank) and an empty line. It ends at the first line of
+# another kind, so that a damaged file is not searched to its end again and again.
+HEADER = re.compile(rb"WARC/1\.[0-9]+\r\n((?:[^\r\n:]++:[^\r\n]*+\r\n(?:[ \t][^\r\n]*+\r\n)*+)*+)\r\n")
+DIGESTS = ("md5", "sha1", "sha256", "sha512")
+STEP_BYTES = 65_536  # compressed bytes unpacked at a time
+BATCH_BYTES = 32 * 1024 * 1024  # payloads handed to Spark at a time
 RECORD_START = re.compile(re.escape(GZIP) + b"|" + re.escape(VERSION))
 
 
@@ -70,14 +78,11 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     """
     page = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
     page = page.withColumn("digest", F.sha2("html", 256))
-    first = (
-        page.where(F.col("key").isNotNull() & (F.octet_length("html") >= SMALLEST_REVISIT))
-        .groupBy("digest")
-        .agg(F.min("key").alias("first"), F.max("key").alias("last"))
-        .where("first < last")
-        .select("digest", "first")
-    )
-    linked = page.join(first, "digest", "left").withColumn("refers_to", F.when(F.col("key") > F.col("first"), F.col("first")))
+    # The links are found from keys and digests alone. Joined by key as well, pages with a common payload spread evenly.
+    long = page.where(F.col("key").isNotNull() & (F.octet_length("html") >= SMALLEST_REVISIT)).select("key", "digest")
+    first = long.groupBy("digest").agg(F.min("key").alias("refers_to"), F.max("key").alias("last")).where("refers_to < last")
+    links = long.join(first, "digest").where("key > refers_to").select("key", "digest", "refers_to").distinct()
+    linked = page.join(links, ["key", "digest"], "left")
     linked = linked.withColumns({"key": F.col("key").cast("string"), "refers_to": F.col("refers_to").cast("string")})
 
     def compute(*columns):
@@ -95,12 +100,19 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
 
 
 class Found(NamedTuple):
-    """A record that passed all checks, or a gap (``kind`` is then ``gap`` and ``reason`` tells why)."""
+    """A record that passed all checks, or a gap (``kind`` is then ``gap`` and ``reason`` tells why).
+
+    ``start`` and ``end`` are places in the file. Inside a gzip member,
+    ``content_start`` and ``content_end`` are places in its unpacked content,
+    and ``start`` and ``end`` those of the member.
+    """
 
     start: int
     end: int
     kind: str
     reason: str | None = None
+    content_start: int | None = None
+    content_end: int | None = None
     headers: dict[str, str] | None = None
     payload_bytes: int | None = None
     payload_digest: str | None = None
@@ -111,127 +123,188 @@ class Damaged(ValueError):
     """A record that fails a check."""
 
 
-def _unpacked(data: memoryview, start: int) -> tuple[bytes, int]:
-    """Content and end of the gzip member at ``start``."""
+def _unpacked(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
+    """Content and end of the gzip member at ``start``, and what is wrong with it.
+
+    A damaged member gives all content before the damage, and the place where unpacking stopped.
+    """
     unpacker, parts, at = zlib.decompressobj(31), [], start
-    try:
-        while not unpacker.eof:
-            if at >= len(data):
-                raise Damaged("cut off")
-            parts.append(unpacker.decompress(data[at : at + 65536]))
-            at += 65536
-    except zlib.error as error:
-        raise Damaged("bad compression") from error
-    return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data)
-
-
-def _parsed(data: bytes, start: int) -> Found:
-    """The record whose version line is at ``data[start]``."""
-    head_end = data.find(b"\r\n\r\n", start)
-    if data[start : start + len(VERSION)] != VERSION or head_end < 0:
+    while not unpacker.eof:
+        if at >= len(data):
+            return b"".join(parts), len(data), "cut off"
+        before = unpacker.copy()
+        try:
+            parts.append(unpacker.decompress(data[at : at + STEP_BYTES]))
+        except zlib.error:
+            for at in range(at, len(data)):  # byte by byte, since a failed step gives nothing
+                try:
+                    parts.append(before.decompress(data[at : at + 1]))
+                except zlib.error:
+                    break
+            return b"".join(parts), at, "bad compression"
+        at += STEP_BYTES
+    return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data), None
+
+
+def _packed_length(data: memoryview, start: int, stop: int, length: int) -> int:
+    """How many bytes of the gzip member in ``data[start:stop]`` hold the first ``length`` bytes of its content."""
+    unpacker, at = zlib.decompressobj(31), start
+    while length > 0 and at < stop:
+        try:
+            length -= len(unpacker.decompress(data[at : min(at + STEP_BYTES, stop)], length))
+        except zlib.error:  # only the checksum after the content is damaged
+            return stop - start
+        at = min(at + STEP_BYTES, stop)
+    return at - len(unpacker.unconsumed_tail) - start
+
+
+def digest_fits(told: str, data: bytes) -> bool | None:
+    """Whether a labelled digest (hexadecimal or base 32) is that of ``data``; None if it can't be checked."""
+    name, _, value = told.partition(":")
+    if (name := name.strip().lower().replace("-", "")) not in DIGESTS:
+        return None
+    digest = hashlib.new(name, data, usedforsecurity=False)
+    value = value.strip()
+    return value.lower() == digest.hexdigest() or value.upper().rstrip("=") == base64.b32encode(digest.digest()).decode().rstrip("=")
+
+
+def _parsed(data: bytes, start: int, must_have_digest: bool = False) -> Found:
+    """The record whose version line is at ``data[start]``.
+
+    The digest of the block is checked, or else that of the payload, unless the
+    payload was sent in an encoding that the digest may leave out.
+    """
+    head = HEADER.match(data, start)
+    if not head:
         raise Damaged("no record header")
-    lines = data[start:head_end].decode("utf-8", "replace").split("\r\n")[1:]
+    lines = re.sub(r"\r\n[ \t]+", " ", head[1].decode("utf-8", "replace")).split("\r\n")
     headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     length = headers.get("content-length", "")
-    if not (length.isascii() and length.isdigit()):
+    if not (length.isascii() and length.isdigit() and len(length) < 20):
         raise Damaged("no length")
-    block = data[head_end + 4 : (stop := head_end + 4 + int(length))]
+    stop = head.end() + int(length)
     if data[stop : stop + 4] != b"\r\n\r\n":
         raise Damaged("wrong length")
-    named, _, digest = headers.get("warc-block-digest", "").partition(":")
-    if named == "sha256" and hashlib.sha256(block).hexdigest() != digest:
-        raise Damaged("wrong digest")
-    is_http = headers.get("content-type", "").startswith("application/http")
+    block = data[head.end() : stop]
+    is_http, is_revisit = headers.get("content-type", "").startswith("application/http"), headers.get("warc-type") == "revisit"
     http, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
+    fits = digest_fits(headers.get("warc-block-digest", ""), block)
+    if fits is None and not is_revisit and not re.search(rb"(?im)^transfer-encoding:", http):
+        fits = digest_fits(headers.get("warc-payload-digest", ""), payload)
+    if fits is False or (must_have_digest and not fits):
+        raise Damaged("wrong digest" if fits is False else "no digest in a damaged member")
     size, sha = len(payload), hashlib.sha256(payload).hexdigest()
-    if headers.get("warc-type") == "revisit":
+    if is_revisit:
         told = re.search(rb"(?i)^content-length:\s*(\d+)", http, re.MULTILINE)
         size, sha = int(told[1]) if told else None, headers.get("warc-payload-digest", "").partition(":")[2] or None
-    return Found(start, stop + 4, headers.get("warc-type", "unknown"), None, headers, size, sha, payload)
-
+    return Found(start, stop + 4, headers.get("warc-type", "unknown"), None, None, None, headers, size, sha, payload)
 
-def _records_within(content: bytes, start: int, end: int) -> list[Found]:
-    """All intact records in the content of the gzip member at ``start``, and the gaps between them.
 
-    Each is located by the whole member. A member without any intact record is damaged.
-    """
-    found, at, intact = [], 0, False
+def _records_within(content: bytes, must_have_digest: bool) -> Iterator[Found]:
+    """All intact records in the content of a gzip member, and the gaps between them, placed in the content."""
+    at, gap, reason = 0, None, None
     while at < len(content):
         try:
-            record = _parsed(content, at)
-            found.append(record._replace(start=start, end=end))
-            at, intact = record.end, True
+            record = _parsed(content, at, must_have_digest)
         except Damaged as error:
-            if BLANK.fullmatch(content, at):
-                break
-            if not found or found[-1].kind != "gap":
-                found.append(Found(start, end, "gap", str(error)))
+            if gap is None:
+                if BLANK.fullmatch(content, at):
+                    return
+                gap, reason = at, str(error)
             after = content.find(VERSION, at + 1)
             at = after if after >= 0 else len(content)
-    if found and not intact:
-        raise Damaged(found[0].reason)
-    return found
+            continue
+        if gap is not None:
+            yield Found(gap, at, "gap", reason)
+            gap = None
+        yield record
+        at = record.end
+    if gap is not None:
+        yield Found(gap, at, "gap", reason)
 
 
 def salvage(data: bytes) -> Iterator[Found]:
-    """All intact records of an archive, and the gaps between them, in order."""
+    """All intact records of an archive, and the gaps between them, in order.
+
+    Of a member that can't be unpacked to its end, records after bad compression
+    need a digest that fits, since the damage may have begun before it was
+    noticed. The gap begins where the last intact record ends.
+    """
     view, at, gap, reason = memoryview(data), 0, None, None
     while at < len(data):
-        try:
-            if data.startswith(GZIP, at):
-                content, end = _unpacked(view, at)
-                found = _records_within(content, at, end)
-            elif data.startswith(VERSION, at):
+        found, end, wrong = [], at, None
+        if data.startswith(GZIP, at):
+            content, end, wrong = _unpacked(view, at)
+            found = list(_records_within(content, wrong == "bad compression"))
+            if wrong:
+                while found and found[-1].kind == "gap":  # it belongs to the gap in the file
+                    found.pop()
+                end = at + _packed_length(view, at, end, found[-1].end) if found else at
+            elif found and all(f.kind == "gap" for f in found):
+                found, end, wrong = [], at, found[0].reason
+            found = [f._replace(start=at, end=end, content_start=f.start, content_end=f.end) for f in found]
+        else:
+            try:
                 found = [_parsed(data, at)]
                 end = found[0].end
-            else:
-                raise Damaged("no record here")
-        except Damaged as error:
-            if gap is None:
-                gap, reason = at, str(error)
-            after = RECORD_START.search(data, at + 1)
-            at = after.start() if after else len(data)
-            continue
-        if gap is not None:
+            except Damaged as error:
+                wrong = str(error) if data.startswith(VERSION, at) else "no record here"
+        if gap is not None and (found or not wrong):
             yield Found(gap, at, "gap", reason)
             gap = None
         yield from found
+        if wrong:
+            if gap is None:
+                gap, reason = end, wrong
+            after = RECORD_START.search(data, max(end, at + 1))
+            end = after.start() if after else len(data)
         at = end
-    if gap is not None:
+    if gap is not None and gap < len(data):
         yield Found(gap, len(data), "gap", reason)
 
 
 RECORDS = (
-    "found array<struct<start:bigint,end:bigint,record_type:string,reason:string,record_id:string,"
-    "target_uri:string,refers_to:string,payload_bytes:bigint,payload_digest:string,payload:binary>>"
+    "file string, start bigint, end bigint, record_type string, reason string, content_start bigint, content_end bigint, "
+    "record_id string, target_uri string, refers_to string, payload_bytes bigint, payload_digest string, payload binary"
 )
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """One row per intact record or gap of the archives below ``path``.
 
-    ``file, start, end`` locate it, or the gzip member that holds it among others; a gap has ``record_type`` ``gap`` and a
-    ``reason``. Files of up to 2 GB are read, each by one task. The digest is
-    computed from the payload itself; a revisit, which has none, repeats its
-    header's.
+    ``file, start, end`` locate it; ``content_start, content_end`` do so in the
+    unpacked content of a gzip member. A gap has ``record_type`` ``gap`` and a
+    ``reason``. Files of up to 2 GB are read, each by one task, which passes
+    its records on in small batches. The digest is computed from the payload
+    itself; a revisit, which has none, repeats its header's.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
+    types = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    schema = pa.schema([(name, types[kind]) for name, kind in (column.split() for column in RECORDS.split(","))])
 
-    def row(f: Found) -> dict:
+    def row(file: str, f: Found) -> tuple:
         h = f.headers or {}
-        return {
-            "start": f.start, "end": f.end, "record_type": f.kind, "reason": f.reason, "record_id": h.get("warc-record-id"),
-            "target_uri": h.get("warc-target-uri"), "refers_to": h.get("warc-refers-to"), "payload_bytes": f.payload_bytes,
-            "payload_digest": f.payload_digest, "payload": f.payload if with_payload else None,
-        }
-
-    fields = [(n, pa.int64() if n in ("start", "end", "payload_bytes") else pa.string()) for n in row(Found(0, 0, "gap"))]
-    kind = pa.list_(pa.struct([*fields[:-1], ("payload", pa.binary())]))
-
-    def compute(contents):
-        return [pa.array([[row(f) for f in salvage(c.as_py())] for c in contents], type=kind)]
-
-    return add_columns(files, ["path"], ["content"], RECORDS, compute).select(F.col("path").alias("file"), F.inline("found"))
+        names = (h.get("warc-record-id"), h.get("warc-target-uri"), h.get("warc-refers-to"))
+        payload = f.payload if with_payload else None
+        return (file, f.start, f.end, f.kind, f.reason, f.content_start, f.content_end, *names, f.payload_bytes, f.payload_digest, payload)
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+
+    def read(batches):
+        for batch in batches:
+            for file, content in zip(*batch.columns):
+                rows, size = [], 0
+                for found in salvage(content.as_py()):
+                    rows.append(row(file.as_py(), found))
+                    size += len(found.payload or b"") + 1_000
+                    if size >= BATCH_BYTES:
+                        yield packed(rows)
+                        rows, size = [], 0
+                if rows:
+                    yield packed(rows)
+
+    return files.mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

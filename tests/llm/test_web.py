@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,13 +20,15 @@ def test_records_after_damage_are_recovered_and_gaps_reported():
     records = [warc._member(page_record(str(i), b"payload %d " % i * 20)) for i in range(5)]
     damaged = bytearray(records[1])
     damaged[len(damaged) // 2] ^= 0xFF
-    data = records[0] + bytes(damaged) + b"junk" + records[2] + page_record("3", b"plain") + records[4][:-9]
+    data = records[0] + bytes(damaged) + b"junk" + records[2] + page_record("3", b"plain") + records[4][:-30]
     found = list(warc.salvage(data))
     assert [(f.kind, (f.headers or {}).get("warc-record-id")) for f in found] == [
         ("response", "<urn:page:0>"), ("gap", None), ("response", "<urn:page:2>"), ("response", "<urn:page:3>"), ("gap", None),
     ]
     assert found[1].start == len(records[0]) and found[1].end == len(records[0]) + len(damaged) + 4
     assert found[-1].end == len(data)
+    # Only the checksum of the member is missing; the record itself is whole.
+    assert [f.kind for f in warc.salvage(records[4][:-9])] == ["response"]
 
 
 def test_all_records_of_one_gzip_member_are_read():
@@ -36,6 +40,47 @@ def test_all_records_of_one_gzip_member_are_read():
         ("response", "0"), ("response", "1"), ("gap", ""), ("response", "3"), ("response", "0"), ("gap", ""),
     ]
     assert {(f.start, f.end) for f in found[:4]} == {(0, len(data))}
+    assert (found[2].content_start, found[2].content_end) == (found[1].content_end, found[3].content_start)
+
+
+def test_records_before_the_damage_in_a_member_are_kept():
+    bodies = [hashlib.sha512(b"%d" % i).hexdigest().encode() * 3 for i in range(100)]
+    member, next_one = warc._member(b"".join(page_record(str(i), b) for i, b in enumerate(bodies))), warc._member(page_record("next", b"x"))
+    flipped = bytearray(member)
+    flipped[len(member) // 2] ^= 0xFF  # damaged on purpose, as is the end of the other one
+    wrong_sum = bytearray(member)
+    wrong_sum[-6] ^= 0xFF
+    for damaged, fewest in ((member[:-50], 98), (bytes(flipped), 40), (bytes(wrong_sum), 100)):
+        found = list(warc.salvage(damaged + next_one))
+        kept = [f for f in found if f.kind != "gap"]
+        assert len(kept) >= fewest + 1 and [f.payload for f in kept[:-1]] == bodies[: len(kept) - 1]
+        assert kept[-1].headers["warc-record-id"] == "<urn:page:next>"
+        gaps = [f for f in found if f.kind == "gap"]
+        assert len(gaps) == 1 and gaps[0].start == kept[0].end and gaps[0].end == len(damaged)
+        assert gaps[0].start > len(damaged) * (fewest - 5) / 100
+
+
+@pytest.mark.parametrize("name", ["sha1", "md5", "sha256"])
+def test_changed_payloads_are_gaps_whatever_the_digest(name):
+    def archived(body: bytes, header: str, value: str) -> bytes:
+        http = b"HTTP/1.1 200 OK\r\n\r\n"
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\n{header}: {name}:{value}\r\nContent-Length: {len(http + body)}"
+        return head.encode() + b"\r\n\r\n" + http + body + b"\r\n\r\n"
+
+    digest = hashlib.new(name, b"body")
+    for value in (digest.hexdigest(), base64.b32encode(digest.digest()).decode()):
+        data = archived(b"body", "WARC-Payload-Digest", value)
+        assert [f.kind for f in warc.salvage(data)] == ["response"]
+        # Changed on purpose.
+        assert [f.kind for f in warc.salvage(data.replace(b"body", b"bodY"))] == ["gap"]
+
+
+def test_damaged_files_take_time_in_proportion_to_their_length():
+    # Headers without an end, made up for the test.
+    data = b"WARC/1.1\r\nWARC-Type: response\r\n" * 60_000
+    started = time.process_time()
+    assert [f.kind for f in warc.salvage(data)] == ["gap"]
+    assert time.process_time() - started < 5
 
 
 def test_a_header_may_be_of_any_length():
