@@ -30,10 +30,17 @@ BLOCK_ROWS = 8_192  # about so many entries, and so many queries, meet in one ta
 
 
 def usable_vectors(df: DataFrame, key: str, vector: str, is_query: Column) -> DataFrame:
-    """``key, vector, is_query`` of rows whose vector is not null, empty or zero and has only finite components."""
-    v = F.transform(F.col(vector), lambda x: x.cast("double"))
+    """``key, vector, is_query`` of rows whose vector is not null, empty or zero and has only finite components.
+
+    Vectors are scaled by a power of two, which leaves every cosine as it is, so
+    that squares of very small or very large components can be added up.
+    """
+    given = F.transform(F.col(vector), lambda x: x.cast("double"))
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return df.select(F.col(key).alias("key"), v.alias("vector"), is_query.alias("is_query")).where(finite & F.exists("vector", lambda x: x != 0) & F.col("key").isNotNull())
+    usable = df.select(F.col(key).alias("key"), given.alias("vector"), is_query.alias("is_query"))
+    usable = usable.where(finite & F.exists("vector", lambda x: x != 0) & F.col("key").isNotNull())
+    scale = F.pow(F.lit(2.0), F.floor(F.log2(F.array_max(F.transform("vector", F.abs)))))
+    return usable.withColumn("scale", scale).select("key", F.transform("vector", lambda x: x / F.col("scale")).alias("vector"), "is_query")
 
 
 def fit_codebooks(vectors: DataFrame, rows: int, centroids: int, seed: int = 7) -> list[np.ndarray]:

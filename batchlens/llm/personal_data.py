@@ -11,6 +11,7 @@ of the source.
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_right
 
 import pyarrow as pa
@@ -33,6 +34,10 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOOK_ALIKES = dict(zip("аеорсухіјѕԁһԛԝАВЕКМНОРСТУХІЈЅαοενιρΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdhqwABEKMHOPCTYXIJSaoevipABEZHIKMNOPTYX"))
 # Full-width forms of the printable ASCII characters.
 LOOK_ALIKES |= {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)}
+# Mathematical letters and digits, which are styled forms of plain ones.
+MATHEMATICAL = range(0x1D400, 0x1D800)
+LOOK_ALIKES |= {chr(c): unicodedata.normalize("NFKC", chr(c)) for c in MATHEMATICAL}
+_LETTERS = re.escape("".join(c for c in LOOK_ALIKES if ord(c) not in MATHEMATICAL)) + f"{chr(MATHEMATICAL[0])}-{chr(MATHEMATICAL[-1])}"
 INVISIBLE = "­​‌‍⁠﻿"
 
 # The digits 0 to 9 in the languages of the corpus.
@@ -51,7 +56,7 @@ _LABEL = r"[A-Za-z0-9-]+"
 
 DISGUISES = re.compile(
     rf"""
-    (?P<letter>[{re.escape("".join(LOOK_ALIKES))}])
+    (?P<letter>[{_LETTERS}])
     | (?P<nothing>[{INVISIBLE}]+)
     | (?P<at>\x20?(?:\(at\)|\[at\]|\{{at\}}|<at>)\x20?|\x20at\x20(?={_LABEL}(?:\x20dot\x20{_LABEL})+\b))
     | (?P<dot>\x20?(?:\(dot\)|\[dot\]|\{{dot\}}|<dot>|\[\.\]|\(\.\))\x20?|(?<=[A-Za-z0-9])\x20dot\x20(?=[A-Za-z0-9]))
@@ -61,10 +66,12 @@ DISGUISES = re.compile(
     re.IGNORECASE | re.VERBOSE,
 )
 # Any disguise needs one of these characters or words, which are quick to look for.
-ODD_CHARACTER = re.compile(f"[{re.escape(''.join(LOOK_ALIKES))}{INVISIBLE}]")
+ODD_CHARACTER = re.compile(f"[{_LETTERS}{INVISIBLE}]")
 MARKS = ("(at)", "[at]", "{at}", "<at>", "dot)", "dot]", "dot}", "dot>", "[.]", "(.)", " dot ", "plus ")
 # A spelled digit matters next to another digit, spelled or not, and in the domain of an e-mail address.
 SPELLED = re.compile(rf"\b{_DIGIT}\b[\x20().-]+(?:[0-9]|{_DIGIT}\b)|[0-9][\x20().-]+{_DIGIT}\b|@[a-z0-9.-]*\b{_DIGIT}\b")
+# An accented digit word cuts off a plain address that follows it.
+ACCENTED = re.compile(rf"\b(?:{'|'.join(w for w in DIGIT_WORDS if not w.isascii())})\b[a-z0-9._%+-]*@")
 _PLAIN = {"nothing": "", "at": "@", "dot": ".", "plus": "+"}
 
 
@@ -147,9 +154,9 @@ class Normalised:
 
 def may_hide_something(text: str) -> bool:
     """False when no disguised identifier can occur in the text: the usual case, found out at little cost."""
-    if not text.isascii() and ODD_CHARACTER.search(text):
-        return True
     lower = text.lower()
+    if not text.isascii() and (ODD_CHARACTER.search(text) or ACCENTED.search(lower)):
+        return True
     if any(mark in lower for mark in MARKS):
         return True
     return SPELLED.search(lower) is not None
@@ -158,7 +165,8 @@ def may_hide_something(text: str) -> bool:
 def find_spans(text: str) -> list[tuple[int, int, int, bool]]:
     """``(start, kind number, end, plainly written)`` of all identifiers, by start and kind.
 
-    A disguised identifier is added only where no plain one of its kind lies.
+    A disguised identifier is added only where no plain one of its kind lies,
+    but for an e-mail address of which the plain one is just a part.
     """
     plain = identifiers(text)
     found = [(*span, True) for span in plain]
@@ -166,7 +174,10 @@ def find_spans(text: str) -> list[tuple[int, int, int, bool]]:
         copy = Normalised(text)
         for start, kind, end in identifiers(copy.text):
             span = copy.source_span(start, end)
-            if span and not any(k == kind and a < span[1] and span[0] < b for a, k, b in plain):
+            if span is None:
+                continue
+            over = [(a, b) for a, k, b in plain if k == kind and a < span[1] and span[0] < b]
+            if not over or (kind == 0 and span not in over and all(span[0] <= a and b <= span[1] for a, b in over)):
                 found.append((span[0], kind, span[1], False))
     return sorted(found)
 

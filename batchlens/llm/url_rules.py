@@ -91,10 +91,9 @@ def _filter_of(keys: DataFrame, level: int) -> BloomFilter | None:
 
     bits = add_columns(keys, [], ["key"], "bits array<bigint>", compute).select(F.explode("bits").alias("bit"))
     word = F.expr("shiftright(bit, 6)").alias("word")
-    rows = bits.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("set")).collect()
+    filled = bits.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("set")).toArrow()
     words = np.zeros(n_words, dtype=np.uint64)
-    for row in rows:
-        words[row["word"]] = row["set"] & 0xFFFFFFFFFFFFFFFF
+    words[filled["word"].to_numpy()] = filled["set"].to_numpy().view(np.uint64)
     return BloomFilter(words, level) if count else None
 
 
@@ -130,14 +129,13 @@ def url_parts(url: str | None) -> tuple[str, str]:
     return host.translate(LOWER_CASE), slash + path
 
 
-def candidate_rules(host: str, path: str, path_lengths: list[int]) -> list[str]:
+def candidate_rules(host: str, path: str, shapes: list[tuple[int, int]]) -> list[str]:
     """Every rule that would fit the URL, longest first: its host or a parent domain, then a start of its path.
 
-    Only path lengths that occur in the rules are tried.
+    Only ``shapes`` that occur in the rules are tried: the number of host labels and the length of the path.
     """
-    labels = host.split(".") if host else []
-    hosts = [".".join(labels[i:]) for i in range(len(labels))]
-    keys = [h + path[:n] for h in hosts for n in path_lengths if n <= len(path)]
+    labels = host.rsplit(".", max((n for n, _ in shapes), default=0)) if host else []
+    keys = [".".join(labels[-n:]) + path[:m] for n, m in shapes if n <= len(labels) and m <= len(path)]
     return sorted(dict.fromkeys(keys), key=len, reverse=True)
 
 
@@ -148,18 +146,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", keep: list[
     if a rule is listed as both). A URL on neither list is allowed, as are null
     URLs, whose host and path are empty.
     """
-    lengths = sorted(r["n"] for r in rules.select(F.length("path").alias("n")).distinct().collect())
+    shape = F.size(F.split("host", "\\.")).alias("labels"), F.length("path").alias("length")
+    shapes = [tuple(r) for r in rules.where("host != '' and path is not null").select(*shape).distinct().collect()]
     listed = rules.select(F.concat("host", "path").alias("key"), "verdict")
 
     def keys_of(urls):
-        return [pa.array([candidate_rules(*url_parts(u), lengths) for u in urls.to_pylist()], type=pa.list_(pa.string()))]
+        return [pa.array([candidate_rules(*url_parts(u), shapes) for u in urls.to_pylist()], type=pa.list_(pa.string()))]
 
     universe = add_columns(pages, [], [url], "keys array<string>", keys_of).select(F.explode("keys").alias("key"))
     cascades = {v: build_cascade(listed.where(F.col("verdict") == v), universe) for v in ("block", "allow")}
 
     def judge(urls):
         parts = [url_parts(u) for u in urls.to_pylist()]
-        keys = [candidate_rules(host, path, lengths) for host, path in parts]
+        keys = [candidate_rules(host, path, shapes) for host, path in parts]
         flat = [k for row in keys for k in row]
         verdicts = np.where(cascades["block"].holds(flat), "block", np.where(cascades["allow"].holds(flat), "allow", ""))
         rules_found, answers, at = [], [], 0

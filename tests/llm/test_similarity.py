@@ -118,6 +118,13 @@ def test_few_vectors_have_all_neighbours(spark):
     assert {(r["query_id"], r["vec_id"]) for r in found} == {(i, j) for i in range(6) for j in range(6) if i != j}
 
 
+def test_neighbours_of_very_small_and_very_large_vectors(spark):
+    vectors = [(0, [1e-200, 0.0]), (1, [1e200, 1e200]), (2, [0.0, 5e-324]), (3, [-1.7e308, 0.0])]
+    df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = [(r["vec_id"], round(r["score"], 9)) for r in multi_index.nearest_neighbours(df, F.col("vec_id") == 0).orderBy("rank").collect()]
+    assert found == [(1, 0.707106781), (2, 0.0), (3, -1.0)]
+
+
 def test_neighbours_of_odd_vectors(spark):
     pick = np.random.default_rng(2)
     centres = pick.normal(size=(10, 8))

@@ -53,12 +53,20 @@ def test_plainly_written_identifiers_are_those_of_the_patterns():
         ("host 10[.]0[.]0[.]1 up", "ip", "10[.]0[.]0[.]1"),
         ("call +1 four 1 five 555 2671 now", "phone", "+1 four 1 five 555 2671"),
         ("host 10.zero.zero.1 up", "ip", "10.zero.zero.1"),
+        ("write 𝐣𝐨𝐞@example.com today", "email", "𝐣𝐨𝐞@example.com"),
     ],
 )
 def test_disguised_identifiers_map_back_to_the_source(text, kind, hidden):
     assert [(personal_data.KINDS[k], text[a:b], p) for a, k, b, p in personal_data.find_spans(text)] == [(kind, hidden, False)]
 
 
+def test_a_disguised_address_is_found_whole_beside_its_plain_part():
+    # A made-up address.
+    text = "mail jane (dot) doe@example.com or call +1 415 555 2671 five times"
+    found = [(text[a:b], plain) for a, _, b, plain in personal_data.find_spans(text)]
+    assert found == [("jane (dot) doe@example.com", False), ("doe@example.com", True), ("+1 415 555 2671", True)]
+
+
 def test_the_quick_check_passes_every_text_with_a_disguised_identifier(monkeypatch):
     # Made-up identifiers from random pieces.
     pick = random.Random(4)

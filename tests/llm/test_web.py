@@ -124,6 +124,12 @@ def test_the_cascade_judges_every_url_like_a_search_through_all_rules(spark):
         assert (row["rule"], row["verdict"]) == longest_rule(row["url"], rules)
 
 
+def test_hosts_with_many_labels_give_few_candidates():
+    host = "a." * 200_000 + "example"
+    assert url_rules.candidate_rules(host, "/x", [(1, 1), (2, 1), (1, 3)]) == ["a.example/", "example/"]
+    assert url_rules.candidate_rules("example", "/x", [(2, 1)]) == url_rules.candidate_rules("", "", [(1, 0)]) == []
+
+
 def test_no_rules_and_no_pages(spark):
     rules = spark.createDataFrame([], "host string, path string, verdict string")
     pages = spark.createDataFrame([(1, "http://a.b/")], "page_id int, url string")
