@@ -188,12 +188,15 @@ def standardized(records: DataFrame) -> DataFrame:
     """Features as ``(x - mean) / population deviation``, 0 where the deviation is 0.
 
     The per-dimension statistics are one aggregation; its 38 pairs are small
-    and bounded by the record width, so they are applied as literals.
+    and bounded by the record width, so they are applied as literals. Without
+    any record there is nothing to scale.
     """
     stats = records.select(F.posexplode("features").alias("dim", "x")).groupBy("dim").agg(
         F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd")
     )
     by_dim = {r["dim"]: (r["mean"], r["sd"]) for r in stats.collect()}
+    if not by_dim:
+        return records
     means = F.array(*[F.lit(float(by_dim[i][0])) for i in range(N_FEATURES)])
     sds = F.array(*[F.lit(float(by_dim[i][1])) for i in range(N_FEATURES)])
     scaled = F.transform(

@@ -31,11 +31,19 @@ def batch_writer(path: str):
     """A ``foreachBatch`` function that writes each batch idempotently under ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _replace_partition(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), BATCH_COLUMN, path)
+        rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+        if batch_id == 0:
+            _first_partition(rows, BATCH_COLUMN, 0, path)
+        _replace_partition(rows, BATCH_COLUMN, path)
 
     return write
 
 
+def _first_partition(rows: DataFrame, column: str, value: int, path: str) -> None:
+    """An empty partition for the first batch, so that a stream without any result has a table with columns."""
+    rows.limit(0).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def _replace_partition(rows: DataFrame, column: str, path: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
@@ -61,6 +69,8 @@ def changelog_writer(path: str, keys: Sequence[str], kept_batches: int = KEPT_BA
     def write(batch: DataFrame, batch_id: int) -> None:
         turn, slot = divmod(batch_id, kept_batches)
         rows = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).withColumn(SLOT_COLUMN, F.lit(slot))
+        if batch_id == 0:
+            _first_partition(rows, SLOT_COLUMN, slot, path)
         if turn and not slot:
             log = batch.sparkSession.read.schema(rows.schema).parquet(path)
             if log.where((F.col(SLOT_COLUMN) == 0) & (F.col(BATCH_COLUMN) == batch_id)).isEmpty():

@@ -23,6 +23,7 @@ BATCH = "batch"
 # The batch name is also kept as a data column, so reading it back never
 # depends on partition-value type inference.
 BATCH_FILE = "batch_file"
+STORED = f"cust_id bigint, name string, address string, phone string, file string, {BATCH_FILE} string"
 
 
 def applied_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +59,7 @@ def apply_batches(path: str, lines: DataFrame) -> None:
 
 def current_customers(spark: SparkSession, path: str) -> DataFrame:
     """One row per customer from the latest applied batch holding it."""
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(STORED).parquet(path)
     latest = stored.groupBy("cust_id").agg(
         F.max_by(F.struct("name", "address", "phone", "file"), F.col(BATCH_FILE)).alias("v")
     )

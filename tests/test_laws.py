@@ -184,3 +184,5 @@ def test_more_clusters_than_different_records_are_refused(spark):
     same = spark.createDataFrame([([1.0, 2.0],)] * 5, "features array<double>")
     with pytest.raises(ValueError, match="different records"):
         fit_kmeans(same, k=2)
+    with pytest.raises(ValueError, match="there are 0"):
+        fit_kmeans(connections.standardized(same.limit(0)), k=2)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+import tempfile
 
+import pytest
 from helpers import assert_same, duck, rows_of, sql_rows
 from pyspark.sql import functions as F
 
-from batchlens.plans import births, corpus, customers
+from batchlens.plans import births, connections, corpus, customers, dated, rain
 from batchlens.streaming import jobs
 from batchlens.streaming.changelog import all_rows, changelog_writer, current_rows
 from batchlens.streaming.upsert import applied_batches, apply_batches, current_customers, upsert_files
@@ -237,3 +239,17 @@ def test_monthly_max_stream_after_a_replay(spark, scratch):
     month = ["station", "year", "month"]
     assert [tuple(r) for r in current_rows(spark, out, month).select(*month, "max_reading", "n").collect()] == [("st1", 2020, 1, 14, 3)]
     assert {r["line_no"] for r in spark.read.parquet(late).collect()} == {2, 4}
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="batchlens-test-")
+    for name in (corpus.TABLE, births.TABLE, connections.TABLE, rain.TABLE, dated.TABLE, customers.ORDERS, customers.CUSTOMERS):
+        read_table(spark, sf001, name).limit(0).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", jobs.__all__)
+def test_streams_over_empty_tables_have_no_rows(spark, empty_tables, name):
+    result = getattr(jobs, name)(spark, empty_tables)
+    assert result.columns and result.count() == 0
