@@ -87,6 +87,34 @@ def sort_by_measure(df: DataFrame, measure: str, keys: Sequence[str], descending
     return df.orderBy(m, *[F.col(k).asc() for k in keys])
 
 
+VALUE_RANGES = 64
+
+
+def score_by_rank(df: DataFrame, value: str, groups: int = 5) -> Column:
+    """A score from 1 to ``groups`` for the numeric column ``value``, by the share of rows with a smaller one.
+
+    Equal values get equal scores. Rows are counted for each distinct value, in
+    ranges of values that are summed up apart, so no task sorts the whole table.
+    Only the edges of the ranges and the smallest value of each score reach the
+    driver. ``df`` is read twice; store it if it is costly.
+    """
+    place = F.col(value).cast("double")
+    shares = [i / VALUE_RANGES for i in range(1, VALUE_RANGES)]
+    edges = df.agg(F.percentile_approx(place, shares).alias("edges")).first()["edges"]
+    if edges is None:
+        return F.lit(1)
+    reached = F.filter(F.array(*[F.lit(e) for e in sorted(set(edges))]), lambda edge: edge <= place)
+    counted = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_range", F.size(reached))
+    ranges = counted.groupBy("_range").agg(F.sum("_n").alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")
+    ranges = ranges.select("_range", before.alias("_before"), F.sum("_rows").over(Window.partitionBy()).alias("_total"))
+    within = F.sum("_n").over(Window.partitionBy("_range").orderBy(value)) - F.col("_n")
+    smaller = counted.withColumn("_within", within).join(ranges, "_range")
+    score = F.expr(f"cast(1 + {groups} * (_before + _within) div _total as int)")
+    lowest = smaller.groupBy(score.alias("score")).agg(F.min(value).alias("lowest")).collect()
+    return F.array_max(F.array(F.lit(1), *[F.when(F.col(value) >= F.lit(r["lowest"]), F.lit(r["score"])) for r in lowest]))
+
+
 DEFAULT_BUCKET_ROWS = 1 << 20
 
 

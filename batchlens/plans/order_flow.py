@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.dates import utc_wall_clock
-from batchlens.operators.ordering import highest_before
+from batchlens.operators.ordering import highest_before, score_by_rank
 from batchlens.plans.customers import INGEST_ORDERS_SQL, ORDERS, ingest_orders_of
+from batchlens.session import stored
 from batchlens.sources.lines import read_table
 
 # DuckDB: timed lines of a file that landed before an earlier line did, and the largest such step back.
@@ -40,6 +41,17 @@ SELECT printf('%04d-%02d', cohort // 12, cohort % 12 + 1) AS cohort, (month - co
 FROM grid LEFT JOIN seen USING (cohort, month)
 """
 
+# DuckDB: latest order, number of orders and spend of every customer, each with a score by the share of smaller values.
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH orders AS ({INGEST_ORDERS_SQL}),
+c AS (SELECT cust_id, max(landed_at) AS last_order, count(*)::BIGINT AS orders, sum(amount)::DECIMAL(28,2) AS total_amount
+      FROM orders WHERE landed_at IS NOT NULL GROUP BY cust_id)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER ())::INTEGER AS recency,
+       (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER ())::INTEGER AS frequency,
+       (1 + 5 * (rank() OVER (ORDER BY total_amount) - 1) // count(*) OVER ())::INTEGER AS monetary
+FROM c
+"""
+
 
 def order_arrival_delay_profile_of(orders: DataFrame) -> DataFrame:
     """Per file: lines, lines with an arrival time, and how many of these landed before an earlier line did.
@@ -101,3 +113,25 @@ def customer_cohort_retention_of(orders: DataFrame) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-order month come back in later months."""
     return customer_cohort_retention_of(read_table(spark, data_dir, ORDERS))
+
+
+def customer_rfm_scores_of(orders: DataFrame) -> DataFrame:
+    """``cust_id, last_order, orders, total_amount`` and the scores ``recency``, ``frequency`` and ``monetary``.
+
+    Scores go from 1 (lowest fifth) to 5; equal values get equal scores.
+    Orders without an arrival time are left out, refunds are not.
+    """
+    timed = ingest_orders_of(orders).where("landed_at is not null")
+    customers = timed.groupBy("cust_id").agg(
+        F.max("landed_at").alias("last_order"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
+    )
+    customers = stored(customers.withColumn("at", F.unix_micros("last_order")), "customer-orders")
+    scored = {"recency": "at", "frequency": "orders", "monetary": "total_amount"}
+    return customers.withColumns({name: score_by_rank(customers, value) for name, value in scored.items()}).drop("at")
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every customer by how recently, how often and for how much they order."""
+    return customer_rfm_scores_of(read_table(spark, data_dir, ORDERS))

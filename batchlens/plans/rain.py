@@ -118,6 +118,17 @@ FROM d
 WINDOW w AS (PARTITION BY station ORDER BY obs_date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
 """
 
+# DuckDB: mean daily amount of three months in a row, and the share of the station's same seasons that were drier.
+DROUGHT_INDEX_SQL = _RECORDS_SQL + """,
+m AS (SELECT station, year(obs_date) * 12 + month(obs_date) - 1 + later AS month, amount FROM d, (VALUES (0), (1), (2)) AS v(later)),
+w AS (SELECT station, month, avg(amount) AS daily_mm FROM m GROUP BY station, month HAVING count(*) >= 75)
+SELECT station, (month // 12)::INTEGER AS year, (month % 12 + 1)::INTEGER AS month, daily_mm,
+       (count(*) OVER (PARTITION BY station, month % 12))::INTEGER AS years,
+       (count(*) OVER (PARTITION BY station, month % 12 ORDER BY daily_mm RANGE BETWEEN UNBOUNDED PRECEDING AND 1e-9 PRECEDING))
+         / (count(*) OVER (PARTITION BY station, month % 12)) AS drier_share
+FROM w
+"""
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE)
@@ -391,3 +402,32 @@ def rain_station_reading_gaps_of(lines: DataFrame) -> DataFrame:
 def rain_station_reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rain station, the runs of dates without any valid record, to find outages."""
     return rain_station_reading_gaps_of(_lines(spark, data_dir))
+
+
+def drought_index_of(lines: DataFrame, fewest_days: int = 75) -> DataFrame:
+    """``station, year, month, daily_mm, years, drier_share`` of every three months with enough usable days.
+
+    ``year`` and ``month`` name the last of the three. ``drier_share`` compares
+    their mean daily amount with the same season of all the station's ``years``:
+    0 is the driest on record. Days are first summed by month, so what is
+    compared is one row a month.
+    """
+    month = F.year("obs_date") * 12 + F.month("obs_date") - 1
+    monthly = usable_days(lines).groupBy("station", month.alias("m")).agg(F.sum("amount_mm").alias("mm"), F.count(F.lit(1)).alias("days"))
+    seasons = (
+        monthly.select("station", F.explode(F.sequence("m", F.col("m") + 2)).alias("m"), "mm", "days")
+        .groupBy("station", "m")
+        .agg(F.sum("mm").alias("mm"), F.sum("days").alias("days"))
+        .where(F.col("days") >= fewest_days)
+        .select("station", F.floor(F.col("m") / 12).cast("int").alias("year"), (F.col("m") % 12 + 1).alias("month"), (F.col("mm") / F.col("days")).alias("daily_mm"))
+    )
+    # One value for each year of a station, so the list stays short.
+    others = F.collect_list("daily_mm").over(Window.partitionBy("station", "month"))
+    drier = F.size(F.filter("others", lambda x: x <= F.col("daily_mm") - 1e-9))
+    compared = seasons.withColumn("others", others).withColumn("years", F.size("others"))
+    return compared.select("station", "year", "month", "daily_mm", "years", (drier / F.col("years")).alias("drier_share"))
+
+
+def drought_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dry every three months were at each station, compared with the same season of other years."""
+    return drought_index_of(_lines(spark, data_dir))

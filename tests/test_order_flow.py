@@ -38,6 +38,24 @@ def test_months_without_orders_stay_in_a_cohort(spark):
     assert order_flow.customer_cohort_retention_of(orders.where("false")).count() == 0
 
 
+def test_scores_follow_the_share_of_smaller_values(spark):
+    days = [datetime(2025, 1, day) for day in (1, 2, 3, 3, 5, 6)]
+    lines = ["1\t1\t10", "2\t2\t-5", "3\t3\t7", "4\t4\t7", "5\t5\t100", "6\t5\t1"]
+    found = order_flow.customer_rfm_scores_of(orders_frame(spark, lines, landed_at=days)).select("cust_id", "recency", "frequency", "monetary")
+    # Five customers; two share a value, and none scores 4 there.
+    assert rows_of(found) == Counter([(1, 1, 1, 4), (2, 2, 1, 1), (3, 3, 1, 2), (4, 3, 1, 2), (5, 5, 5, 5)])
+    assert order_flow.customer_rfm_scores_of(orders_frame(spark, lines, landed_at=[None] * 6)).count() == 0
+
+
+def test_a_dry_season_is_compared_with_other_years(spark):
+    def season(year: int, amount: float, days: int = 25) -> list[str]:
+        return [f"1 {year} {month} {day} 0 1 2 0 0 0 0 {amount} 0 0 0" for month in (12, 13, 14) for day in range(1, days + 1)]
+
+    lines = [line.replace(f" {y} 13 ", f" {y + 1} 1 ").replace(f" {y} 14 ", f" {y + 1} 2 ") for y, a, d in ((1990, 2.0, 25), (1992, 0.5, 25), (1994, 2.0, 25), (1996, 0.1, 24)) for line in season(y, a, d)]
+    found = rows_of(rain.drought_index_of(lines_frame(spark, lines)))
+    assert found == Counter([("1", 1991, 2, 2.0, 3, 0.333333), ("1", 1993, 2, 0.5, 3, 0.0), ("1", 1995, 2, 2.0, 3, 0.333333)])
+
+
 def test_names_for_half_of_the_births(spark):
     # 7 births: the first name has 3, which are not enough; of the four names with one birth each, one more is needed.
     odd = lines_frame(spark, ["Al,M,3", "Bo,M,1", "Cy,M,1", "Di,M,1", "Ed,M,1", "Fay,F,0"], file="names/R1/yob1990.txt")
