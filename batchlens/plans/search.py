@@ -9,7 +9,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,12 +34,16 @@ def composed(text: pd.Series) -> pd.Series:
     return text.map(lambda t: t if t is None or t.isascii() else unicodedata.normalize("NFC", t))
 
 
+def term_of(token: Column) -> Column:
+    """The token without punctuation around it; empty where nothing else is left."""
+    return F.regexp_replace(token, rf"^{OUTSIDE_WORDS}|{OUTSIDE_WORDS}\z", "")
+
+
 def index_terms(lines: DataFrame) -> DataFrame:
     """``term, file, line_no`` for every occurrence of a term."""
     text = lines.select("file", "line_no", composed(F.lower("line")).alias("text"))
     tokens = text.select("file", "line_no", F.explode(F.split("text", ASCII_WHITESPACE + "+")).alias("token"))
-    term = F.regexp_replace("token", rf"^{OUTSIDE_WORDS}|{OUTSIDE_WORDS}\z", "")
-    return tokens.select(term.alias("term"), "file", "line_no").where("term != ''")
+    return tokens.select(term_of(F.col("token")).alias("term"), "file", "line_no").where("term != ''")
 
 
 def corpus_inverted_index_of(lines: DataFrame) -> DataFrame:

@@ -10,9 +10,25 @@ from __future__ import annotations
 import pytest
 from helpers import assert_same, duck, rows_of, sql_rows
 
-from batchlens.plans import births, connections, corpus, customers, dated, feed_quality, fixed, order_flow, rain, search, streets, weather
-
-MODULES = [births, connections, corpus, customers, dated, feed_quality, fixed, order_flow, rain, search, streets, weather]
+from batchlens.plans import (
+    archive,
+    births,
+    connections,
+    corpus,
+    customers,
+    dated,
+    feed_quality,
+    fixed,
+    households,
+    order_flow,
+    phrases,
+    rain,
+    search,
+    streets,
+    weather,
+)
+
+MODULES = [archive, births, connections, corpus, customers, dated, feed_quality, fixed, households, order_flow, phrases, rain, search, streets, weather]
 
 CASES = [
     (m, name[: -len("_SQL")].lower())
