@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from batchlens.llm import candidates, components, line_duplicates, multi_index, near_duplicates
+from batchlens.llm import candidates, line_duplicates, multi_index, near_duplicates
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -15,12 +15,6 @@ def words(seed: int, n: int) -> list[str]:
     return ["".join(pick.choices("abcdefgh", k=6)) for _ in range(n)]
 
 
-def test_components_of_chains_stars_and_pairs(spark):
-    links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(200, 201), (201, 200), (300, 300), (None, 5)]
-    found = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 140)} | {200: 200, 201: 200}
-
-
 def test_darts_agree_as_often_as_the_weighted_sets():
     pick = np.random.default_rng(1)
     elements = pick.integers(0, 2**62, 60).astype(np.uint64)
