@@ -124,7 +124,7 @@ class TriePart:
     """Consecutive paths of the sorted order as nodes in depth-first order."""
 
     def __init__(self, known: int):
-        self.known = known  # nodes down to this depth began in an earlier part; -1: none
+        self.known = known  # nodes of the first path down to this depth began in an earlier part; -1: none
         self.ids, self.depth, self.parent, self.size = [], [], [], []
         self.ended, self.first, self.ends = [], [], []
 
@@ -165,7 +165,7 @@ class TriePart:
 
         pairs = bits[opens + 1] == -1
         pairs[-1] = not extended
-        new = depth > self.known
+        new = number > self.known  # on the first path, a node's number is its depth
         n_convs = total(np.array(self.ended))
         first = self.first
         for i in range(len(first) - 1, 0, -1):

@@ -53,3 +53,15 @@ def test_turns_without_number_or_text(spark):
     turns = {1: [("", ""), ("user", "b")], 2: [("", ""), ("user", "b"), ("user", "b")]}
     assert {tuple(r) for r in turn_trie.turn_trie(df).collect()} == openings(turns)
     assert turn_trie.turn_trie(df.limit(0)).count() == 0
+
+
+def test_openings_beside_those_that_an_earlier_shard_began(spark):
+    pick = random.Random(3)
+    talks = {i: [("user", pick.choice("ab")) for _ in range(pick.choice([6, 9, 12]))] for i in range(200)}
+    df = spark.createDataFrame([(c, t, *turn) for c, turns in talks.items() for t, turn in enumerate(turns)], "conv_id long, turn int, role string, text string")
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, "false")  # so that there are several shards
+    try:
+        assert {tuple(r) for r in turn_trie.turn_trie(df).collect()} == openings(talks)
+    finally:
+        spark.conf.unset(coalescing)
