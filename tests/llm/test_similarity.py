@@ -83,11 +83,25 @@ def test_one_changed_letter_is_found_in_short_lines(spark):
         assert all(found[2 * i + 1] == 2 * i + 1 for i in range(250) if i not in alike)
 
 
+def links_of_one_band(spark, sets: list, threshold: float) -> set:
+    df = spark.createDataFrame(sets, "node long, component long, elements array<long>")
+    bands = df.select("node", "component", F.lit(1).alias("band"), F.lit(len(sets)).alias("size"))
+    found = candidates.links_in_large_bands(bands, df.select("node", "elements", F.size("elements").alias("n")), threshold)
+    return {tuple(r) for r in found.collect()}
+
+
+def test_similar_sets_of_frequent_elements_only_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(candidates, "BLOCK", 30)
+    pick = random.Random(7)
+    sets = [(i, i, sorted(pick.sample(range(100), 60))) for i in range(100)]
+    sets += [(i, i, [*range(100), *range(1000 * i, 1000 * i + 5)]) for i in (100, 101)]
+    assert links_of_one_band(spark, sets, 0.8) == {(100, 101)}
+
+
 def test_pairs_of_a_large_group_grow_with_its_size(spark):
     # All sets share 80 elements and have 20 of their own, but for pairs that also share 10 of these.
     sets = [(i, i, [*range(80), *range(1000 * (i // 2) + 1000, 1000 * (i // 2) + 1010), *range(10**7 + 10 * i, 10**7 + 10 * i + 10)]) for i in range(400)]
-    df = spark.createDataFrame(sets, "node long, component long, elements array<long>")
-    pairs = {tuple(r) for r in candidates.pairs_by_rare_elements(df, 0.8).collect()}
+    pairs = links_of_one_band(spark, sets, 0.8)
     assert pairs >= {(i, i + 1) for i in range(0, 400, 2)}
     assert len(pairs) <= 2 * len(sets)
 
