@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.llm.batches import add_columns, lists_of, quoted
-from batchlens.llm.candidates import nodes_of_large_bands, open_bands, pairs_by_rare_elements, pairs_in_small_bands
+from batchlens.llm.candidates import links_in_large_bands, nodes_of_large_bands, open_bands, pairs_in_small_bands
 from batchlens.llm.words import mixed, shingle_hashes, word_hashes
 from batchlens.operators.components import connected_components
 from batchlens.session import stored
@@ -137,21 +137,20 @@ def pivot_pairs(members: DataFrame) -> DataFrame:
 
 
 def shingle_sets(texts: DataFrame) -> DataFrame:
-    """``node, component, elements`` of each text: its shingles, and all of their occurrences if some are repeated."""
+    """``node, elements, n`` of each text: its ``n`` different shingles, then one more hash for each repetition."""
 
     def compute(column):
-        rows = []
+        rows, distinct = [], []
         for t in column.to_pylist():
             elements, counts = shingle_weights(t)
-            sets = [elements]
-            if len(counts) and counts.max() > 1:
-                occurrence = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                sets.append(np.repeat(elements, counts) + occurrence.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            rows.append([np.unique(s).view(np.int64) for s in sets])
-        return [pa.array(rows, pa.list_(pa.list_(pa.int64())))]
+            more = counts - 1
+            repetition = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
+            repeated = np.repeat(elements, more) + repetition.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            rows.append(np.concatenate([elements, repeated]).view(np.int64))
+            distinct.append(len(elements))
+        return [pa.array(rows, pa.list_(pa.int64())), pa.array(distinct, pa.int32())]
 
-    found = add_columns(texts, ["node", "component"], ["text"], "sets array<array<bigint>>", compute)
-    return found.select("node", "component", F.explode("sets").alias("elements"))
+    return add_columns(texts, ["node"], ["text"], "elements array<bigint>, n int", compute)
 
 
 def similar_texts(found: DataFrame, docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -159,8 +158,7 @@ def similar_texts(found: DataFrame, docs: DataFrame, threshold: float) -> tuple[
 
     Every text is first compared with a pivot or two of each of its bands. In
     bands that still hold several components, texts are then compared across
-    them: all with each other in a small band, in a large one those that have rare
-    shingles in common.
+    them.
     """
     bands = found.select(F.explode("bands").alias("band"), F.col("content").alias("node"))
     shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("band")
@@ -189,8 +187,9 @@ def similar_texts(found: DataFrame, docs: DataFrame, threshold: float) -> tuple[
 
     links = similar(pivot_pairs(members))
     open_ = open_bands(members, connected_components(links))
-    sets = shingle_sets(texts.withColumnRenamed("content", "node").join(nodes_of_large_bands(open_), "node"))
-    links = links.union(similar(pairs_in_small_bands(open_).union(pairs_by_rare_elements(sets, threshold)).distinct()))
+    sets = stored(shingle_sets(texts.withColumnRenamed("content", "node").join(nodes_of_large_bands(open_), "node")), "shingle-sets")
+    joining = similar(pairs_in_small_bands(open_)).union(links_in_large_bands(open_, sets, threshold)).distinct()
+    links = links.union(stored(joining, "links"))
     return links, connected_components(links)
 
 
