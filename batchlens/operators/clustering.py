@@ -8,6 +8,8 @@ array expression with no join and no Python in the tasks.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -32,13 +34,25 @@ def nearest_centre(features: Column, centres: list[list[float]]) -> Column:
 
 
 def _means_of_nearest(records: DataFrame, features: str, centres: list[list[float]]) -> dict[int, list[float]]:
-    dim = len(centres[0])
-    assigned = records.select(nearest_centre(F.col(features), centres)["cluster"].alias("cluster"), F.col(features).alias("f"), "copies")
-    sums = assigned.groupBy("cluster").agg(
-        F.sum("copies").alias("n"),
-        *[F.sum(F.col("f")[i] * F.col("copies")).alias(f"s{i}") for i in range(dim)],
-    )
-    return {row["cluster"]: [row[f"s{i}"] / row["n"] for i in range(dim)] for row in sums.collect()}
+    """The mean of the records that each centre is nearest to; a centre without any is left out."""
+    k, dim = len(centres), len(centres[0])
+
+    def add_up(batches):
+        sums = np.zeros((k, dim + 1))
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+            copies = batch.column(1).to_numpy(zero_copy_only=False)
+            sq = np.stack([((x - c) ** 2).sum(axis=1) for c in np.array(centres)])
+            nearest = np.where(np.isnan(sq), np.inf, sq).argmin(axis=0)
+            for i in range(k):
+                mine = nearest == i
+                sums[i] += [copies[mine].sum(), *(copies[mine] @ x[mine])]
+        yield pa.RecordBatch.from_arrays([pa.array([sums.ravel()], pa.list_(pa.float64()))], names=["sums"])
+
+    # One row for each partition of the records.
+    found = records.select(features, "copies").mapInArrow(add_up, "sums array<double>").collect()
+    sums = np.sum([row["sums"] for row in found], axis=0).reshape(k, dim + 1)
+    return {i: (row[1:] / row[0]).tolist() for i, row in enumerate(sums) if row[0]}
 
 
 def _farthest(records: DataFrame, features: str, centres: list[list[float]]) -> list[float]:
@@ -52,7 +66,7 @@ def _close(a: list[float], b: list[float], rel: float = 1e-4, abs_tol: float = 1
 
 
 def prepare_records(records: DataFrame, features: str = "features", partitions: int = PARTITIONS) -> DataFrame:
-    """Distinct feature arrays with their vector form ``v`` and number of ``copies``, cached.
+    """Distinct feature arrays with their number of ``copies``, cached.
 
     A fit makes one pass per iteration. Each distinct array goes to one of a
     fixed number of partitions by its content and is sorted there, so a fit
@@ -60,7 +74,7 @@ def prepare_records(records: DataFrame, features: str = "features", partitions:
     """
     counted = records.groupBy(F.col(features)).agg(F.count(F.lit(1)).cast("double").alias("copies"))
     placed = counted.repartition(partitions, features).sortWithinPartitions(features)
-    return placed.select(features, "copies", array_to_vector(F.col(features)).alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
+    return placed.select(features, "copies").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_kmeans(
@@ -80,13 +94,15 @@ def fit_kmeans(
     :func:`prepare_records`, which lets several fits share one cached copy.
     Fewer than ``k`` distinct records are a :class:`ValueError`.
     """
-    owned = "v" not in records.columns
+    owned = "copies" not in records.columns
     cached = prepare_records(records, features) if owned else records
     try:
         distinct = cached.count()
         if distinct < k:
             raise ValueError(f"{k} clusters need at least {k} different records; there are {distinct}")
-        model = KMeans(k=k, maxIter=20, tol=tol, seed=seed, featuresCol="v", weightCol="copies", initMode="k-means||").fit(cached)
+        # The vectors are not cached here: the library then keeps them in its own form between iterations.
+        vectors = cached.select("copies", array_to_vector(F.col(features)).alias("v"))
+        model = KMeans(k=k, maxIter=20, tol=tol, seed=seed, featuresCol="v", weightCol="copies", initMode="k-means||").fit(vectors)
         centres = sorted([list(map(float, c)) for c in model.clusterCenters()])
         while settle:
             means = _means_of_nearest(cached, features, centres)
