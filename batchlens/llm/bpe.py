@@ -20,7 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm.batches import add_columns, lists_of
+from batchlens.llm.batches import add_columns, kept_table, lists_of
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CACHED_PIECES = 300_000  # in each of two caches of a Python process
@@ -138,11 +138,11 @@ class BytePairTokenizer:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
-_LOADED: dict[str, BytePairTokenizer] = {}
+_LOADED: dict[str, BytePairTokenizer] = kept_table({})
 
 
 def _tokenizer(name: str) -> BytePairTokenizer:
-    """The tokenizer of a file shipped with the job, loaded once per Python process."""
+    """The tokenizer of a file shipped with the job, kept by the Python process for its next tasks."""
     if name not in _LOADED:
         with open(SparkFiles.get(name), encoding="utf-8") as file:
             _LOADED[name] = BytePairTokenizer(file.read())

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm.batches import add_columns
+from batchlens.llm.batches import add_columns, kept_table
 from batchlens.llm.labelled import balanced_sample
 from batchlens.session import stored
 
@@ -40,7 +40,7 @@ class _Slots(dict):
         return value
 
 
-_SLOTS = _Slots()
+_SLOTS = kept_table(_Slots())
 
 
 def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,8 @@ import re
 import numpy as np
 import xxhash
 
+from batchlens.llm.batches import kept_table
+
 WORD = re.compile(r"\w+")
 SHINGLE_WORDS = 5
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -22,7 +24,7 @@ class _WordHashes(dict):
         return value
 
 
-_HASHES = _WordHashes()
+_HASHES = kept_table(_WordHashes())
 
 
 def word_hashes(text: str | None) -> np.ndarray:
