@@ -26,6 +26,9 @@ TABLE = "connection_lines"
 # numeric features.
 N_FIELDS = 42
 N_FEATURES = 38
+# A number as NUMBER_PATTERN has it, and a valid line, each read in one pass without stepping back.
+_NUMBER = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+(?:\r\n|[\n\r\x{85}\x{2028}\x{2029}])?+"
+VALID_LINE = rf"\A{_NUMBER},(?:[^,]*+,){{3}}+(?:{_NUMBER},){{37}}+[^,]++,*+\z"
 
 _PARSE_SQL = r"""
 WITH l AS (SELECT file, line_no, regexp_replace(line, '\r$', '') AS s FROM connection_lines),
@@ -104,11 +107,22 @@ def parse_connections(lines: DataFrame) -> DataFrame:
 
 
 def valid_connections(lines: DataFrame) -> DataFrame:
-    """Valid records: ``file, line_no, line, protocol, service, flag, label, features``."""
-    return (
-        parse_connections(lines)
-        .where(F.col("reason").isNull())
-        .select("file", "line_no", "line", "protocol", "service", "flag", F.col("last_field").alias("label"), "features")
+    """Valid records: ``file, line_no, line, protocol, service, flag, label, features``.
+
+    They are the lines for which :func:`parse_connections` has no ``reason``,
+    found by one pattern for the whole line instead of one match for each field.
+    """
+    text = lines.select("file", "line_no", strip_cr("line").alias("line")).where(F.col("line").rlike(VALID_LINE))
+    f = F.col("fields")
+    return with_columns_once(text, {"fields": F.split("line", ",")}).select(
+        "file",
+        "line_no",
+        "line",
+        field(f, 1).alias("protocol"),
+        field(f, 2).alias("service"),
+        field(f, 3).alias("flag"),
+        field(f, N_FIELDS - 1).alias("label"),
+        F.concat(F.slice(f, 1, 1), F.slice(f, 5, 37)).try_cast("array<double>").alias("features"),
     )
 
 

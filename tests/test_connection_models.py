@@ -83,3 +83,19 @@ def test_a_centre_without_records_moves(spark):
     df = clustering.prepare_records(spark.createDataFrame([([float(x)],) for x in (0, 1, 50)], "features array<double>"))
     assert clustering._farthest(df, "features", [[0.0], [10.0]]) == [50.0]
     assert df.select(F.sum("copies")).first()[0] == 3
+
+
+def test_one_pattern_finds_the_lines_without_a_reason(spark, capsys):
+    # Made-up lines: one numeric field, the label or the end of the line is unusual.
+    fields = ["0", "tcp", "", "SF", *["1.5"] * 37, "normal."]
+    numbers = ["+1.", "-.5e-3", "1e999", "007", "", ".", "1e", "1d", "NaN", " 1", "1 ", "--1", "1\r", "1\r\n", "1\n\n", "1 ", "١"]
+    lines = [",".join([*fields[:at], n, *fields[at + 1 :]]) for n in numbers for at in (0, 4, 40)]
+    whole = ",".join(fields)
+    lines += [whole + end for end in ("", ",", ",,,", ",x", "\r", ",\r", "\r\r", "\n")] + [",".join(fields[:-1]) + end for end in ("", ",", ",\r", ", ")] + ["", ",", "x" + whole]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file string, line_no long, line string")
+    parsed = connections.parse_connections(df).where("reason is null").withColumnRenamed("last_field", "label")
+    found = connections.valid_connections(df)
+    assert sorted(map(str, found.collect())) == sorted(map(str, parsed.select(found.columns).collect()))
+    assert {r["line_no"] for r in found.collect()} >= {0, 1, 2, len(numbers) * 3}
+    found.explain()
+    assert "forall" not in capsys.readouterr().out
