@@ -114,6 +114,31 @@ def test_lines_of_one_long_word_are_compared(spark):
     assert {r["key"]: r["first_key"] for r in found} == {k: k - k % 2 for k, _ in rows}
 
 
+def test_replaced_words_are_found_in_long_lines(spark):
+    rows = []
+    for i in range(200):
+        line = words(70_000 + i, 60)
+        changed = list(line)
+        for at in random.Random(i).sample(range(60), 4):
+            changed[at] = words(10**6 + 100 * i + at, 1)[0]
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(changed))]
+    found = {r["key"]: r["first_key"] for r in line_duplicates.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(found[2 * i + 1] == 2 * i for i in range(200)) >= 0.95 * 200
+
+
+def test_large_bands_of_lines_are_compared_without_python(spark, monkeypatch):
+    monkeypatch.setattr(line_duplicates, "BLOCK", 16)
+    template, own = words(5, 20), [words(100 + i, 12) for i in range(30)]
+    rows = [(2 * i + j, " ".join([*template, *own[i], *["more"][:j]])) for i in range(30) for j in (0, 1)]
+    texts = spark.createDataFrame(rows, "node long, line string")
+    bands = texts.select("node", F.col("node").alias("component"), F.lit(1).alias("band"), F.lit(len(rows)).alias("size"))
+    plans = []
+    monkeypatch.setattr(line_duplicates, "stored", lambda df, purpose: plans.append(df._jdf.queryExecution().toString()) or df)
+    found = {tuple(sorted(r)) for r in line_duplicates.links_across_large_bands(bands, texts, 0.8).collect()}
+    assert found == {(i, i + 1) for i in range(0, 60, 2)}
+    assert plans and not any("Pandas" in plan or "Python" in plan or "Arrow" in plan for plan in plans)
+
+
 def test_empty_tables_have_no_groups(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicate_groups(df).count() == 0
